@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators.cleaning import clean_trips
+from tripflow.plans.sql_fragments import CLEAN_TRIPS_SQL
 from tripflow.sources import storage
 from tripflow.sources.storage import APPEND, OVERWRITE_PARTITIONS, read_month_partitioned, workspace
 from tripflow.sources.tables import read_raw_trips, table_path
@@ -87,3 +88,11 @@ def etl_rerun_dynamic_overwrite(spark: SparkSession, data_dir: str) -> DataFrame
     for _ in range(2):
         _etl_into(spark, data_dir, target, OVERWRITE_PARTITIONS)
     return read_month_partitioned(spark, target)
+
+
+# DuckDB statements of the results above, over the tables registered as views.
+ETL_JOB_SQL = CLEAN_TRIPS_SQL
+PARTITIONED_WRITE_SQL = CLEAN_TRIPS_SQL
+PARQUET_SCAN_SQL = CLEAN_TRIPS_SQL
+ETL_RERUN_DYNAMIC_OVERWRITE_SQL = CLEAN_TRIPS_SQL
+ETL_RERUN_APPEND_SQL = f"{CLEAN_TRIPS_SQL} UNION ALL {CLEAN_TRIPS_SQL}"

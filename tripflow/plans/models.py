@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tripflow.operators import features, models
 from tripflow.plans.cleaning import clean_trips
 from tripflow.plans.etl import clean_table
+from tripflow.plans.sql_fragments import CLEAN_TRIPS_SQL, INTERACTION_FEATURES_SQL
 from tripflow.sources import storage
 from tripflow.sources.tables import taxi_trips
 
@@ -118,3 +119,72 @@ def actual_value_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def actual_vs_predicted_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.actual_vs_predicted_long(monthly_actual_vs_predicted(spark, data_dir))
+
+
+# DuckDB statements of the results above, over the tables registered as views.
+STRING_INDEX_SQL = f"""
+WITH clean AS ({CLEAN_TRIPS_SQL}),
+stacked AS (
+  SELECT 'payment_type' AS "column", payment_type AS label FROM clean
+  UNION ALL SELECT 'company', company FROM clean
+),
+counts AS (SELECT "column", label, count(*) AS n FROM stacked WHERE label IS NOT NULL GROUP BY 1, 2)
+SELECT "column", label, n,
+       CAST(row_number() OVER (PARTITION BY "column" ORDER BY n DESC, label) - 1 AS DOUBLE) AS label_index
+FROM counts
+"""
+
+ONE_HOT_SQL = f"""
+WITH idx AS ({STRING_INDEX_SQL}), k AS (SELECT *, count(*) OVER (PARTITION BY "column") AS k FROM idx)
+SELECT "column", label, label_index,
+       CAST(list_transform(range(k - 1), lambda i: CASE WHEN i = label_index THEN 1.0 ELSE 0.0 END) AS DOUBLE[]) AS encoded
+FROM k
+"""
+
+TRAIN_TEST_SPLIT_SQL = """
+SELECT trip_id,
+       CASE WHEN CAST('0x' || substr(md5(trip_id || ':42'), 1, 8) AS UBIGINT) % 100 >= 80 THEN 'test' ELSE 'train' END
+         AS split
+FROM taxi_trips
+"""
+
+# Rows the scaler is fitted on: known categories and positive trips.
+_SCALED_ROWS_SQL = f"""
+SELECT * FROM ({INTERACTION_FEATURES_SQL})
+WHERE payment_type IS NOT NULL AND company IS NOT NULL
+  AND trip_seconds > 0 AND trip_miles > 0 AND trip_total > 0
+"""
+
+_NUMERIC = ["trip_seconds", "trip_miles", "direct_distance", "distance_per_second", "minutes", "hours", "speed_mph"]
+_DEVIATIONS = ", ".join(f"stddev_samp(CAST({c} AS DOUBLE)) AS sd_{c}" for c in _NUMERIC)
+_SCALED_LIST = ", ".join(f"CASE WHEN sd_{c} = 0 THEN 0.0 ELSE CAST({c} AS DOUBLE) / sd_{c} END" for c in _NUMERIC)
+
+STANDARD_SCALE_SQL = f"""
+WITH r AS ({_SCALED_ROWS_SQL}), sd AS (SELECT {_DEVIATIONS} FROM r)
+SELECT trip_id, [{_SCALED_LIST}] AS scaled FROM r, sd
+"""
+
+# The NaN test on the label is written on its text: DuckDB drops an `isnan` filter
+# pushed below this join.
+FEATURE_TABLE_SQL = f"""
+WITH r AS ({_SCALED_ROWS_SQL}), sd AS (SELECT {_DEVIATIONS} FROM r),
+idx AS ({STRING_INDEX_SQL}),
+codes AS (
+  SELECT "column", label,
+         list_transform(range(count(*) OVER (PARTITION BY "column") - 1),
+                        lambda i: CASE WHEN i = label_index THEN 1.0 ELSE 0.0 END) AS code
+  FROM idx
+)
+SELECT r.month,
+       CAST(list_concat([{_SCALED_LIST}], p.code, c.code,
+                        [CAST(r.hour_of_day AS DOUBLE), CAST(r.is_weekend AS DOUBLE)]) AS DOUBLE[]) AS features,
+       r.trip_total
+FROM r, sd, codes p, codes c
+WHERE p."column" = 'payment_type' AND p.label = r.payment_type
+  AND c."column" = 'company' AND c.label = r.company
+  AND CAST(r.trip_total AS VARCHAR) <> 'nan'
+"""
+
+FEATURE_ROW_COUNT_SQL = f"""
+SELECT count(*) AS feature_rows FROM ({_SCALED_ROWS_SQL}) WHERE NOT isnan(trip_total)
+"""

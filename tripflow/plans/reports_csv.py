@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.plans.reports import monthly_peak_net_starts
+from tripflow.plans.sql_fragments import MONTHLY_PEAK_NET_STARTS_SQL
 from tripflow.sources import storage
 
 
@@ -26,3 +27,8 @@ def summary_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     path = storage.workspace(spark, "peak-report")
     save_peak_report(spark, data_dir, path)
     return storage.read_csv_report(spark, path)
+
+
+# DuckDB statements of the results above: the saved report equals the peak figures.
+SUMMARY_CSV_WRITE_SQL = MONTHLY_PEAK_NET_STARTS_SQL
+SUMMARY_CSV_SCAN_SQL = MONTHLY_PEAK_NET_STARTS_SQL

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators import revisions
 from tripflow.operators.cleaning import clean_trips
+from tripflow.plans.sql_fragments import clean_select
 from tripflow.schema import CLEAN_COLUMNS
 from tripflow.sources import storage
 from tripflow.sources.tables import taxi_trips, trip_revisions
@@ -68,3 +69,21 @@ def revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     target = keyed_clean_table(spark, data_dir)
     upsert_revisions(spark, target, trip_revisions(spark, data_dir))
     return storage.read_month_partitioned(spark, target, CLEAN_COLUMNS + ["retrieved_at"])
+
+
+# DuckDB statements of the results above, over the tables registered as views.
+LATEST_REVISIONS_SQL = """
+SELECT * FROM trip_revisions
+QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY retrieved_at DESC) = 1
+"""
+
+_KEYED_TARGET_SQL = clean_select("taxi_trips", extra=", CAST(NULL AS TIMESTAMP) AS retrieved_at")
+
+REVISION_UPSERT_SQL = f"""
+WITH target AS (SELECT * FROM ({_KEYED_TARGET_SQL}) QUALIFY row_number() OVER (PARTITION BY trip_id) = 1),
+latest AS ({LATEST_REVISIONS_SQL}),
+source AS ({clean_select("latest", extra=", retrieved_at")})
+SELECT * FROM source
+UNION ALL
+SELECT * FROM target WHERE trip_id NOT IN (SELECT trip_id FROM source)
+"""
