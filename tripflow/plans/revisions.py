@@ -49,6 +49,11 @@ def upsert_revisions(spark: SparkSession, table_path: str, revised: DataFrame) -
     current = table.where(F.col("month").isin(months))
     merged = revisions.merge_revisions(current, source).checkpoint(eager=True)
     storage.write_month_partitioned(merged, table_path, mode=storage.OVERWRITE_PARTITIONS)
+    # A month whose every trip moved elsewhere receives no rows, so dynamic
+    # overwrite would leave its old files; replace them with an empty set.
+    kept = {r.month for r in merged.select("month").distinct().collect()}
+    for month in sorted(set(months) - kept):
+        storage.clear_month(merged, table_path, month)
     return months
 
 

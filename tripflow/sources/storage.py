@@ -50,6 +50,15 @@ def write_month_partitioned(
     writer.parquet(path)
 
 
+def clear_month(like: DataFrame, path: str, month: str, partition_column: str = PARTITION_COLUMN) -> None:
+    """Replace one month folder of the table at ``path`` by an empty file with the table's columns.
+
+    Spark's overwrite of that single folder removes its old files at commit.
+    """
+    empty = like.sparkSession.createDataFrame([], like.drop(partition_column).schema)
+    empty.write.mode("overwrite").parquet(os.path.join(path, f"{partition_column}={month}"))
+
+
 def read_month_partitioned(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """Read a month-partitioned table; ``month`` comes from folder names as text.
 
