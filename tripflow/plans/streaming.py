@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow.plans.revisions import keyed_clean_table
 from tripflow.schema import CLEAN_COLUMNS, RAW_SCHEMA, REVISION_SCHEMA
 from tripflow.sources import storage
+from tripflow.sources.feed import FETCH_SCHEMA
 from tripflow.streaming import jobs
 
 
@@ -19,7 +20,7 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
 
 def streaming_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     target, checkpoint = _folders(spark, "stream-feed")
-    fetches = jobs.read_landing(spark, data_dir, jobs.FEED_SCHEMA, "trip_feed_pages.parquet")
+    fetches = jobs.read_landing(spark, data_dir, FETCH_SCHEMA, "trip_feed_pages.parquet")
     jobs.feed_ingest(fetches, target, checkpoint).awaitTermination()
     return storage.read_month_partitioned(spark, target)
 

@@ -94,8 +94,3 @@ def monthly_revenue(trips: DataFrame, target: str, checkpoint: str, available_no
     writer = revenue.writeStream.outputMode("complete").foreachBatch(publish)
     return _start(writer, checkpoint, available_now)
 
-
-FEED_SCHEMA = (
-    "request_id bigint, slice_id bigint, slice_start timestamp_ntz, slice_end timestamp_ntz, "
-    "page_offset bigint, page_limit int, fetched_at timestamp_ntz, status int, body string"
-)
