@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -25,6 +26,43 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+MB = 1 << 20
+# Target size of one scan split and of one shuffle partition after AQE coalescing.
+TARGET_PARTITION_BYTES = 256 * MB
+
+
+def cluster_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Sizing for a run over ``input_bytes`` of Parquet on ``total_cores`` executor cores.
+
+    Scan splits and shuffle partitions aim at :data:`TARGET_PARTITION_BYTES`,
+    so a task's working set stays well inside executor memory at any table
+    size. The initial shuffle partition count aims at about 1 GiB of input per
+    partition, held between two and four waves of the cluster's cores so the
+    number of shuffle blocks (map tasks x partitions) stays manageable; AQE then
+    coalesces the small shuffles of per-month summaries toward the target size
+    and splits skewed partitions. Streaming state (one key per feed page, one
+    per month and payment type) lives in RocksDB.
+    """
+    wanted = math.ceil(input_bytes / (1024 * MB))
+    partitions = min(max(wanted, 2 * total_cores), 4 * total_cores)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
+def configure_for(spark: SparkSession, input_bytes: int, total_cores: int) -> SparkSession:
+    """Apply :data:`SESSION_CONF` and :func:`cluster_settings` to a running session."""
+    configure(spark)
+    for key, value in cluster_settings(input_bytes, total_cores).items():
+        spark.conf.set(key, value)
+    return spark
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "tripflow") -> SparkSession:
     """A single-machine session for development and tests.
 
