@@ -71,3 +71,10 @@ intervals_st = st.lists(st.tuples(st.one_of(st.none(), instants), st.one_of(st.n
 @given(intervals_st)
 def test_random_intervals_match_brute_force(spark, pairs):
     assert spark_peaks(spark, pairs, partitions=3) == brute_force(pairs)
+
+
+def test_hour_buckets_give_the_same_peaks(spark, odd_dir):
+    raw = taxi_trips(spark, odd_dir)
+    by_day = {r.month: r.simultaneous_trips for r in intervals.monthly_peak_concurrency(raw).collect()}
+    by_hour = {r.month: r.simultaneous_trips for r in intervals.monthly_peak_concurrency(raw, bucket="hour").collect()}
+    assert by_day == by_hour

@@ -41,54 +41,56 @@ def monthly_peak_net_starts(net: DataFrame) -> DataFrame:
     )
 
 
-def monthly_peak_concurrency(trips: DataFrame, start: str = START, end: str = END) -> DataFrame:
+BUCKETS = {"day": "INTERVAL 1 DAY", "hour": "INTERVAL 1 HOUR"}
+
+
+def monthly_peak_concurrency(trips: DataFrame, start: str = START, end: str = END, bucket: str = "day") -> DataFrame:
     """Per calendar month, the most trips in progress at one instant.
 
     A trip is the half-open interval ``[start, end)``; rows without both ends or
-    with ``end <= start`` do not count. The sweep runs per calendar day, so no
-    task ever sees more than one day:
-
-    1. each trip is split over the days it overlaps and clipped to each day, so
-       a trip still running at midnight opens the next day with a +1 at 00:00;
-    2. +1/-1 events are netted per (day, instant) - partial aggregation makes a
-       heavily shared instant cheap;
-    3. a running sum over each day's distinct instants gives the concurrency
-       after every instant; its maximum per day, then per month, is the peak.
-
-    Work per task is bounded by the distinct instants of one day, whatever the
-    total row count, and the result does not depend on partitioning.
+    with ``end <= start`` do not count. The sweep runs per time bucket (a day,
+    or an hour for very dense data), so no task ever sees more than one bucket:
+
+    1. each trip is split over the buckets it overlaps and clipped to each, so
+       a trip still running at a bucket boundary opens the next bucket with a
+       +1 at its first instant;
+    2. +1/-1 events are netted per (bucket, instant) - partial aggregation
+       makes a heavily shared instant cheap;
+    3. a running sum over each bucket's distinct instants gives the
+       concurrency after every instant; its maximum per bucket, then per
+       month, is the peak.
+
+    Work per task is bounded by the distinct instants of one bucket, whatever
+    the total row count, and the result does not depend on partitioning.
     """
+    if bucket not in BUCKETS:
+        raise ValueError(f"bucket must be one of {sorted(BUCKETS)}")
     s, e = F.col(start), F.col(end)
-    one_day = F.expr("INTERVAL 1 DAY")
-    # A trip covers the days from its start date to the date just before its end.
-    last_day = F.to_date(F.col("e") - F.expr("INTERVAL 1 MICROSECOND"))
+    step = F.expr(BUCKETS[bucket])
+    # A trip covers the buckets from its start's to the one holding the instant just before its end.
+    first = F.date_trunc(bucket, F.col("s")).cast(trips.schema[start].dataType)
+    last = F.date_trunc(bucket, F.col("e") - F.expr("INTERVAL 1 MICROSECOND")).cast(trips.schema[start].dataType)
     pieces = (
         trips.where(s.isNotNull() & e.isNotNull() & (e > s))
         .select(s.alias("s"), e.alias("e"))
-        .select("s", "e", F.explode(F.sequence(F.to_date("s"), last_day, one_day)).alias("day"))
+        .select("s", "e", F.explode(F.sequence(first, last, step)).alias("b"))
     )
-    day_start = F.col("day").cast(trips.schema[start].dataType)
-    next_day = day_start + one_day
     clipped = F.array(
-        F.struct(F.greatest(F.col("s"), day_start).alias("t"), F.lit(1).alias("delta")),
-        F.struct(F.when(F.col("e") < next_day, F.col("e")).alias("t"), F.lit(-1).alias("delta")),
+        F.struct(F.greatest(F.col("s"), F.col("b")).alias("t"), F.lit(1).alias("delta")),
+        F.struct(F.when(F.col("e") < F.col("b") + step, F.col("e")).alias("t"), F.lit(-1).alias("delta")),
     )
     per_instant = (
-        pieces.select("day", F.inline(clipped))
+        pieces.select("b", F.inline(clipped))
         .where(F.col("t").isNotNull())
-        .groupBy("day", "t")
+        .groupBy("b", "t")
         .agg(F.sum("delta").alias("net"))
     )
     running = F.sum("net").over(
-        Window.partitionBy("day").orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    per_day = (
-        per_instant.withColumn("in_progress", running)
-        .groupBy("day")
-        .agg(F.max("in_progress").alias("peak"))
+        Window.partitionBy("b").orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    per_bucket = per_instant.withColumn("in_progress", running).groupBy("b").agg(F.max("in_progress").alias("peak"))
     return (
-        per_day.groupBy(tf.month_key("day").alias("month"))
+        per_bucket.groupBy(tf.month_key("b").alias("month"))
         .agg(F.max("peak").cast("bigint").alias("simultaneous_trips"))
         .where(F.col("simultaneous_trips") >= 1)
         .orderBy("month")

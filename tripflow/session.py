@@ -88,12 +88,21 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder, creating one only in local mode."""
     current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        spark.sparkContext.setCheckpointDir(current)
-        return current
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="tripflow-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    if not current:
+        master = spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        current = tempfile.mkdtemp(prefix="tripflow-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", current)
+    _set_context_checkpoint_dir(spark, current)
+    return current
+
+
+def _set_context_checkpoint_dir(spark: SparkSession, folder: str) -> None:
+    """Point ``DataFrame.checkpoint`` at ``folder`` on a classic session (remote sessions use the setting)."""
+    try:
+        context = spark.sparkContext
+    except Exception:
+        return
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
