@@ -31,6 +31,7 @@ def run_etl(
     mode: str = APPEND,
     rebalance: bool = False,
     view_name: str = RAW_VIEW,
+    csv_options: dict[str, str] | None = None,
 ) -> None:
     """Clean the raw export at ``source`` into the month-partitioned table at ``target``.
 
@@ -38,7 +39,7 @@ def run_etl(
     ``overwrite_partitions`` (a re-run replaces the months it writes, so it is
     idempotent and a restart after a failure converges to one complete run).
     """
-    read_raw_trips(spark, source, fmt).createOrReplaceTempView(view_name)
+    read_raw_trips(spark, source, fmt, csv_options).createOrReplaceTempView(view_name)
     clean = clean_trips(spark.table(view_name))
     storage.write_month_partitioned(clean, target, mode=mode, rebalance=rebalance)
 

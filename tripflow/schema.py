@@ -1,7 +1,7 @@
 """Trip record layouts shared by every job.
 
 The raw layout is the 23-column export of the city's taxi trip dataset; it is
-bound by position, so the order below is part of the contract. Timestamps are
+bound by position, so the order below is part of the format. Timestamps are
 wall-clock values without a zone and are read as ``TIMESTAMP_NTZ``.
 """
 

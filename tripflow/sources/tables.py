@@ -31,15 +31,19 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_raw_trips(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_raw_trips(
+    spark: SparkSession, path: str, fmt: str = "parquet", csv_options: dict[str, str] | None = None
+) -> DataFrame:
     """Raw trips from Parquet or from headered CSV, bound to the 23-column schema.
 
     CSV fields are bound by position whatever the header says; a field that
     does not parse as its column's type becomes NULL and the row is kept.
+    ``csv_options`` override :data:`CSV_OPTIONS` (``mode``, ``timestampNTZFormat``,
+    ``enforceSchema``, ...).
     """
     reader = spark.read.schema(RAW_SCHEMA)
     if fmt == "csv":
-        return reader.options(**CSV_OPTIONS).csv(path)
+        return reader.options(**{**CSV_OPTIONS, **(csv_options or {})}).csv(path)
     return reader.format(fmt).load(path)
 
 
