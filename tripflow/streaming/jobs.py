@@ -49,15 +49,31 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 
 def feed_ingest(
-    fetches: DataFrame, target: str, checkpoint: str, available_now: bool = True
+    fetches: DataFrame,
+    target: str,
+    checkpoint: str,
+    available_now: bool = True,
+    refetch_delay: str | None = None,
 ) -> StreamingQuery:
     """Clean every successfully fetched page once and append its trips to the month-partitioned ``target``.
 
-    A page fetched twice is taken once (state: one key per page, i.e. one per
-    thousand rows); failed fetches add nothing; rows a page repeats from an
-    earlier page stay, as in the batch ingest.
+    A page fetched twice is taken once; failed fetches add nothing; rows a page
+    repeats from an earlier page stay, as in the batch ingest. By default the
+    state holds one key per page ever seen (one per thousand rows). With
+    ``refetch_delay`` (e.g. ``"1 day"``) a page key is forgotten once the
+    ``fetched_at`` watermark passes it by that delay, which bounds the state
+    for an endless feed; a refetch arriving later than that would be ingested
+    again.
     """
-    pages = fetches.where(F.col("status") == feed.OK).dropDuplicates(PAGE_KEYS)
+    ok = fetches.where(F.col("status") == feed.OK)
+    if refetch_delay:
+        # Watermarks need a zoned timestamp; the wall-clock fetch time is read in the session zone.
+        timed = ok.withColumn("_event_time", F.col("fetched_at").cast("timestamp"))
+        pages = (
+            timed.withWatermark("_event_time", refetch_delay).dropDuplicatesWithinWatermark(PAGE_KEYS).drop("_event_time")
+        )
+    else:
+        pages = ok.dropDuplicates(PAGE_KEYS)
     parsed = csv_lines.csv_scan(feed.page_lines(pages), LINE_KEYS)
     clean = clean_trips(parsed.select(RAW_COLUMNS)).select(CLEAN_COLUMNS)
     writer = clean.writeStream.format("parquet").option("path", target).partitionBy("month").outputMode("append")
