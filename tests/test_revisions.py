@@ -31,7 +31,7 @@ def keyed_table(spark, path):
 
 
 def read(spark, path):
-    return {r.trip_id: r for r in storage.read_month_partitioned(spark, path).collect()}
+    return {r.trip_id: r for r in storage.read_month_partitioned(spark, path, versioned=True).collect()}
 
 
 def test_latest_revisions_keeps_newest_and_collapses_copies(spark):

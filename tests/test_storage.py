@@ -96,3 +96,15 @@ def test_csv_report_round_trip(spark, scratch):
     back = storage.read_csv_report(spark, path)
     assert back.dtypes == [("month", "string"), ("simultaneous_trips", "bigint")]
     assert sorted(back.collect()) == sorted(report.collect())
+
+
+def test_mixed_files_read_under_one_schema(spark, golden_parquet, scratch):
+    from tripflow.operators.revisions import with_version
+
+    target = os.path.join(scratch, "t")
+    clean = clean_trips(read_raw_trips(spark, golden_parquet))
+    storage.write_month_partitioned(clean.where(F.col("month") != "2024-01"), target)
+    storage.write_month_partitioned(with_version(clean.where(F.col("month") == "2024-01")), target)
+    versioned = storage.read_month_partitioned(spark, target, versioned=True)
+    assert versioned.columns[-1] == "retrieved_at" and versioned.count() == 12
+    assert storage.read_month_partitioned(spark, target).columns == clean.columns

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tripflow.operators import revisions
 from tripflow.operators.cleaning import clean_trips
 from tripflow.plans.sql_fragments import clean_select
-from tripflow.schema import CLEAN_COLUMNS
 from tripflow.sources import storage
 from tripflow.sources.tables import taxi_trips, trip_revisions
 
@@ -42,7 +41,7 @@ def upsert_revisions(spark: SparkSession, table_path: str, revised: DataFrame) -
     out of order, gives the same table. Returns the months rewritten.
     """
     source = revisions.clean_revisions(revised)
-    table = storage.read_month_partitioned(spark, table_path)
+    table = storage.read_month_partitioned(spark, table_path, versioned=True)
     months = affected_months(table, source)
     if not months:
         return months
@@ -73,7 +72,7 @@ def revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table keyed by trip id, merged with the newest revisions, read back."""
     target = keyed_clean_table(spark, data_dir)
     upsert_revisions(spark, target, trip_revisions(spark, data_dir))
-    return storage.read_month_partitioned(spark, target, CLEAN_COLUMNS + ["retrieved_at"])
+    return storage.read_month_partitioned(spark, target, versioned=True)
 
 
 # DuckDB statements of the results above, over the tables registered as views.

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.plans.revisions import keyed_clean_table
-from tripflow.schema import CLEAN_COLUMNS, RAW_SCHEMA, REVISION_SCHEMA
+from tripflow.schema import RAW_SCHEMA, REVISION_SCHEMA
 from tripflow.sources import storage
 from tripflow.sources.feed import FETCH_SCHEMA
 from tripflow.streaming import jobs
@@ -30,7 +30,7 @@ def streaming_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     _, checkpoint = _folders(spark, "stream-revisions")
     revisions = jobs.read_landing(spark, data_dir, REVISION_SCHEMA, "trip_revisions.parquet")
     jobs.revision_upsert(revisions, table, checkpoint).awaitTermination()
-    return storage.read_month_partitioned(spark, table, CLEAN_COLUMNS + ["retrieved_at"])
+    return storage.read_month_partitioned(spark, table, versioned=True)
 
 
 def streaming_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

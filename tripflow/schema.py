@@ -79,6 +79,17 @@ CLEAN_COLUMNS = [c for c in RAW_COLUMNS if c not in CENSUS_TRACT_COLUMNS + POINT
     "month",
 ]
 
+_RAW_TYPES = {f.name: f.dataType for f in RAW_SCHEMA.fields}
+# The clean table: kept raw columns in order, parsed coordinates, distance, month key.
+CLEAN_SCHEMA = T.StructType(
+    [
+        T.StructField(c, _RAW_TYPES.get(c, T.StringType() if c == "month" else T.DoubleType()))
+        for c in CLEAN_COLUMNS
+    ]
+)
+# The clean table of merged revisions, with the download time of each row's version.
+VERSIONED_CLEAN_SCHEMA = T.StructType(CLEAN_SCHEMA.fields + [T.StructField("retrieved_at", T.TimestampNTZType())])
+
 # The seven numeric model inputs, in feature-vector order.
 NUMERIC_FEATURES = [
     "trip_seconds",

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tripflow.schema import CLEAN_COLUMNS
+from tripflow.schema import CLEAN_SCHEMA, VERSIONED_CLEAN_SCHEMA
 from tripflow.session import ensure_checkpoint_dir
 
 APPEND = "append"
@@ -59,16 +59,16 @@ def clear_month(like: DataFrame, path: str, month: str, partition_column: str =
     empty.write.mode("overwrite").parquet(os.path.join(path, f"{partition_column}={month}"))
 
 
-def read_month_partitioned(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Read a month-partitioned table; ``month`` comes from folder names as text.
+def read_month_partitioned(spark: SparkSession, path: str, versioned: bool = False) -> DataFrame:
+    """Read a month-partitioned clean table under its fixed schema.
 
-    Spark's partition discovery keeps a ``yyyy-MM`` folder value as a string
-    (it is neither a number nor a full date); filters on ``month`` prune folders.
+    ``month`` comes from the folder names and stays text; filters on it prune
+    folders. With ``versioned`` the table is read with ``retrieved_at``, which
+    is NULL in files written before any revision was merged. A fixed schema
+    also skips footer inference, so every reader sees the same columns.
     """
-    df = spark.read.parquet(path)
-    if columns is None:
-        columns = [c for c in CLEAN_COLUMNS if c in df.columns] + [c for c in df.columns if c not in CLEAN_COLUMNS]
-    return df.select(columns)
+    schema = VERSIONED_CLEAN_SCHEMA if versioned else CLEAN_SCHEMA
+    return spark.read.schema(schema).parquet(path).select(schema.fieldNames())
 
 
 REPORT_SCHEMA = T.StructType(
