@@ -11,6 +11,8 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -55,27 +57,33 @@ def one_hot(index: DataFrame) -> DataFrame:
     return with_k.select("column", "label", "label_index", encoded.alias("encoded"))
 
 
-class TripInteractions(Transformer):
+class TripInteractions(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Adds the interaction features, keeps positive trips and casts the numeric inputs to double."""
 
+    weekendDays = Param(Params._dummy(), "weekendDays", "day names counted as the weekend", TypeConverters.toListString)
+
     def __init__(self, weekend_days: Iterable[str] = DEFAULT_WEEKEND_DAYS):
         super().__init__()
-        self.weekend_days = tuple(weekend_days)
+        self._setDefault(weekendDays=list(DEFAULT_WEEKEND_DAYS))
+        self._set(weekendDays=list(weekend_days))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        df = positive_trips(interaction_features(dataset, self.weekend_days))
+        df = positive_trips(interaction_features(dataset, self.getOrDefault(self.weekendDays)))
         return cast_to_double(df, NUMERIC_FEATURES)
 
 
-class DropMissingLabel(Transformer):
+class DropMissingLabel(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Drops rows whose label is NULL or NaN (``NaN > 0`` lets NaN through the positive filter)."""
 
+    label = Param(Params._dummy(), "label", "label column", TypeConverters.toString)
+
     def __init__(self, label: str = LABEL_COLUMN):
         super().__init__()
-        self.label = label
+        self._setDefault(label=LABEL_COLUMN)
+        self._set(label=label)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.na.drop(subset=[self.label])
+        return dataset.na.drop(subset=[self.getOrDefault(self.label)])
 
 
 def feature_pipeline(weekend_days: Iterable[str] = DEFAULT_WEEKEND_DAYS) -> Pipeline:
