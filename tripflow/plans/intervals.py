@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators import intervals
 from tripflow.plans.cleaning import clean_trips
-from tripflow.plans.reports import monthly_peak_net_starts
+from tripflow.plans.reports import monthly_peak_net_starts as monthly_peak_net_starts
 from tripflow.plans.sql_fragments import CLEAN_TRIPS_SQL, MONTHLY_PEAK_NET_STARTS_SQL, NET_STARTS_SQL
 from tripflow.sources.tables import taxi_trips
 
@@ -24,7 +24,6 @@ def monthly_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     return intervals.monthly_peak_concurrency(taxi_trips(spark, data_dir))
 
 
-
 # DuckDB statements of the results above, over the tables registered as views.
 INTERVAL_EVENTS_SQL = f"""
 WITH clean AS ({CLEAN_TRIPS_SQL})
@@ -50,14 +49,3 @@ instants AS (
 conc AS (SELECT i.t, count(*) AS n FROM instants i JOIN trips r ON r.s <= i.t AND i.t < r.e GROUP BY i.t)
 SELECT strftime(t, '%Y-%m') AS month, CAST(max(n) AS BIGINT) AS simultaneous_trips FROM conc GROUP BY 1
 """
-
-__all__ = [
-    "INTERVAL_EVENTS_SQL",
-    "MONTHLY_PEAK_CONCURRENCY_SQL",
-    "MONTHLY_PEAK_NET_STARTS_SQL",
-    "NET_STARTS_PER_INSTANT_SQL",
-    "interval_events",
-    "monthly_peak_concurrency",
-    "monthly_peak_net_starts",
-    "net_starts_per_instant",
-]
