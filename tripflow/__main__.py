@@ -72,7 +72,8 @@ def main(argv: list[str] | None = None) -> int:
         from tripflow.sources.storage import read_month_partitioned
 
         clean = read_month_partitioned(spark, args.table)
-        peaks = intervals.monthly_peak_net_starts(intervals.net_starts_per_instant(intervals.interval_events(clean)))
+        net = intervals.net_starts_per_instant(intervals.interval_events(clean))
+        peaks = intervals.monthly_peak_net_starts(net, ordered=False)
         reports.monthly_report(reports.report_base(clean), peaks, args.month).write.mode("overwrite").parquet(args.output)
     elif args.job == "train":
         from tripflow.plans.models import train_and_score_table

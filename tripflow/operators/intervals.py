@@ -32,13 +32,16 @@ def net_starts_per_instant(events: DataFrame) -> DataFrame:
     return events.groupBy("event_time").agg(F.sum("event_count").cast("bigint").alias("net_count"))
 
 
-def monthly_peak_net_starts(net: DataFrame) -> DataFrame:
-    """Per month of the instant, the largest net starts-minus-ends at one instant."""
-    return (
-        net.groupBy(tf.month_key("event_time").alias("month"))
-        .agg(F.max("net_count").alias("simultaneous_trips"))
-        .orderBy(F.desc("simultaneous_trips"), "month")
+def monthly_peak_net_starts(net: DataFrame, ordered: bool = True) -> DataFrame:
+    """Per month of the instant, the largest net starts-minus-ends at one instant.
+
+    ``ordered`` sorts by the figure, largest first, for display; jobs that
+    feed the result into further work pass ``False`` and skip the sort.
+    """
+    peaks = net.groupBy(tf.month_key("event_time").alias("month")).agg(
+        F.max("net_count").alias("simultaneous_trips")
     )
+    return peaks.orderBy(F.desc("simultaneous_trips"), "month") if ordered else peaks
 
 
 BUCKETS = {"day": "INTERVAL 1 DAY", "hour": "INTERVAL 1 HOUR"}

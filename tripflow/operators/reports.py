@@ -35,9 +35,10 @@ def _one_month(df: DataFrame, month: str | None) -> DataFrame:
     return df if month is None else df.where(F.col("month") == month)
 
 
-def valid_months(base: DataFrame) -> DataFrame:
-    """Distinct months of the report base, ascending."""
-    return base.select("month").distinct().orderBy("month")
+def valid_months(base: DataFrame, ordered: bool = True) -> DataFrame:
+    """Distinct months of the report base, ascending unless ``ordered`` is off."""
+    months = base.select("month").distinct()
+    return months.orderBy("month") if ordered else months
 
 
 def trips_by_weekday(base: DataFrame, month: str | None = None) -> DataFrame:
@@ -120,25 +121,43 @@ def monthly_report(
 ) -> DataFrame:
     """Every dashboard figure of every month as ``month, report, label, latitude, longitude, value``.
 
-    The weekday, hour, fare, payment and hotspot figures come from ONE scan of
-    the report base: a grouping-sets aggregate (Expand + partial aggregation in
-    the same stage) instead of five scans and five shuffles. ``grouping_id``
-    tells the sets apart, because the hotspot set has real NULL keys. Unknown
-    payments are removed from the payment set only, after aggregating. The
-    ``peak`` rows are the per-month ``peaks`` looked up for each month present.
+    All six figures come from ONE aggregate over one scan of the report base:
+    a grouping-sets aggregate (Expand and partial aggregation in the same
+    stage, one shuffle of partial rows) instead of six scans and shuffles.
+
+    * ``grouping_id`` tells the sets apart, because the hotspot set has real
+      NULL keys;
+    * the per-month ``peaks`` (one row per month) enter as extra rows before
+      the aggregate; ``n`` counts trip rows only, so a group without trips -
+      a peak row's NULL keys, or a month without trips - is dropped, and the
+      month set gives each month with trips its peak, or 0;
+    * unknown payments are removed from the payment set only, after aggregating.
     """
     lat, lon = "pickup_centroid_latitude", "pickup_centroid_longitude"
-    b = _one_month(base, month).select("month", "weekday", "hour", "day_period", "payment_type", lat, lon, "fare")
     keys = ["weekday", "hour", "day_period", "payment_type", lat, lon]
-    agg = b.groupingSets(
-        [("month", "weekday"), ("month", "hour"), ("month", "day_period"), ("month", "payment_type"), ("month", lat, lon)],
+    trips = _one_month(base, month).select(
+        "month", *keys, "fare", F.lit(None).cast("bigint").alias("peak"), F.lit(1).alias("is_trip")
+    )
+    saved = peaks if month is None else peaks.where(F.col("month") == month)
+    peak_rows = saved.select(
         "month",
-        *keys,
-    ).agg(
-        F.grouping_id("month", *keys).alias("gid"),
-        F.count(F.lit(1)).alias("n"),
-        F.avg("fare").alias("avg_fare"),
-        F.sum(F.col("fare").cast("double")).alias("revenue"),
+        *[F.lit(None).cast(trips.schema[k].dataType).alias(k) for k in keys],
+        F.lit(None).cast(trips.schema["fare"].dataType).alias("fare"),
+        F.col("simultaneous_trips").cast("bigint").alias("peak"),
+        F.lit(0).alias("is_trip"),
+    )
+    sets = [("month", k) for k in keys[:4]] + [("month", lat, lon), ("month",)]
+    agg = (
+        trips.unionByName(peak_rows)
+        .groupingSets(sets, "month", *keys)
+        .agg(
+            F.grouping_id("month", *keys).alias("gid"),
+            F.sum("is_trip").alias("n"),
+            F.avg("fare").alias("avg_fare"),
+            F.sum(F.col("fare").cast("double")).alias("revenue"),
+            F.max("peak").alias("peak"),
+        )
+        .where(F.col("n") > 0)
     )
 
     # grouping_id sets one bit per key NOT in the set; the last key is bit 0 and
@@ -147,32 +166,33 @@ def monthly_report(
         return sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in present)
 
     weekday_gid, hour_gid, period_gid, payment_gid = (gid_of(k) for k in keys[:4])
-    hotspot_gid = gid_of(lat, lon)
+    hotspot_gid, month_gid = gid_of(lat, lon), gid_of()
+    gid = F.col("gid")
     null_str = F.lit(None).cast("string")
     null_float = F.lit(None).cast("float")
     report = (
-        F.when(F.col("gid") == weekday_gid, "weekday")
-        .when(F.col("gid") == hour_gid, "hour")
-        .when(F.col("gid") == period_gid, "fare")
-        .when(F.col("gid") == payment_gid, "payment")
-        .otherwise("hotspot")
+        F.when(gid == weekday_gid, "weekday")
+        .when(gid == hour_gid, "hour")
+        .when(gid == period_gid, "fare")
+        .when(gid == payment_gid, "payment")
+        .when(gid == hotspot_gid, "hotspot")
+        .otherwise("peak")
     )
     label = (
-        F.when(F.col("gid") == weekday_gid, F.col("weekday"))
-        .when(F.col("gid") == hour_gid, F.col("hour").cast("string"))
-        .when(F.col("gid") == period_gid, F.col("day_period"))
-        .when(F.col("gid") == payment_gid, F.col("payment_type"))
+        F.when(gid == weekday_gid, F.col("weekday"))
+        .when(gid == hour_gid, F.col("hour").cast("string"))
+        .when(gid == period_gid, F.col("day_period"))
+        .when(gid == payment_gid, F.col("payment_type"))
         .otherwise(null_str)
     )
     value = (
-        F.when(F.col("gid") == period_gid, F.col("avg_fare"))
-        .when(F.col("gid") == payment_gid, F.col("revenue"))
+        F.when(gid == period_gid, F.col("avg_fare"))
+        .when(gid == payment_gid, F.col("revenue"))
+        .when(gid == month_gid, F.coalesce(F.col("peak"), F.lit(0)).cast("double"))
         .otherwise(F.col("n").cast("double"))
     )
-    is_hotspot = F.col("gid") == hotspot_gid
-    figures = agg.where(
-        (F.col("gid") != payment_gid) | (F.col("payment_type") != unknown)
-    ).select(
+    is_hotspot = gid == hotspot_gid
+    return agg.where((gid != payment_gid) | (F.col("payment_type") != unknown)).select(
         "month",
         report.alias("report"),
         label.alias("label"),
@@ -180,13 +200,3 @@ def monthly_report(
         F.when(is_hotspot, F.col(lon)).otherwise(null_float).alias("longitude"),
         value.alias("value"),
     )
-    months = b.select("month").distinct()
-    peak_rows = peak_lookup(months, peaks).select(
-        "month",
-        F.lit("peak").alias("report"),
-        null_str.alias("label"),
-        null_float.alias("latitude"),
-        null_float.alias("longitude"),
-        F.col("simultaneous_trips").cast("double").alias("value"),
-    )
-    return figures.unionByName(peak_rows)

@@ -37,15 +37,16 @@ def revenue_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.revenue_by_payment(report_base(spark, data_dir))
 
 
-def monthly_peak_net_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_peak_net_starts(spark: SparkSession, data_dir: str, ordered: bool = True) -> DataFrame:
     """Per month, the largest net starts-minus-ends at one instant over clean trips."""
     events = intervals.interval_events(clean_trips(spark, data_dir))
-    return intervals.monthly_peak_net_starts(intervals.net_starts_per_instant(events))
+    return intervals.monthly_peak_net_starts(intervals.net_starts_per_instant(events), ordered)
 
 
 def peak_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dashboard month with its peak net-start figure, 0 when it has none."""
-    return reports.peak_lookup(valid_months(spark, data_dir), monthly_peak_net_starts(spark, data_dir))
+    months = reports.valid_months(report_base(spark, data_dir), ordered=False)
+    return reports.peak_lookup(months, monthly_peak_net_starts(spark, data_dir, ordered=False))
 
 
 def month_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,8 @@ def month_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_report(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     """All dashboard figures of every month (or of ``month``) in one table."""
-    return reports.monthly_report(report_base(spark, data_dir), monthly_peak_net_starts(spark, data_dir), month)
+    peaks = monthly_peak_net_starts(spark, data_dir, ordered=False)
+    return reports.monthly_report(report_base(spark, data_dir), peaks, month)
 
 
 # DuckDB statements of the results above, over the tables registered as views.
