@@ -2,8 +2,9 @@
 
 ``upsert_revisions`` rewrites only the months a batch of revisions touches:
 the months of the revised trips' new starts and the months that held their
-previous versions. Those months are read (partition pruning), merged with the
-revisions in one shuffle on ``trip_id``, materialised with ``checkpoint()`` so
+previous versions. The newest cleaned version of each revised trip is
+materialised once; the affected months are read (partition pruning), merged
+with it in one shuffle on ``trip_id``, materialised with ``checkpoint()`` so
 the write does not read the folders it replaces, and written back with
 dynamic partition overwrite. Every other month is left as it is.
 """
@@ -40,7 +41,8 @@ def upsert_revisions(spark: SparkSession, table_path: str, revised: DataFrame) -
     the one stored changes nothing, so applying the same revisions twice, or
     out of order, gives the same table. Returns the months rewritten.
     """
-    source = revisions.clean_revisions(revised)
+    # The newest cleaned version per trip feeds three steps; materialise it once.
+    source = revisions.clean_revisions(revised).checkpoint(eager=True)
     table = storage.read_month_partitioned(spark, table_path, versioned=True)
     months = affected_months(table, source)
     if not months:
