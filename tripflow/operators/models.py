@@ -8,6 +8,8 @@ across partitions; only model parameters reach the driver.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
@@ -18,6 +20,8 @@ from tripflow import functions as tf
 from tripflow.operators.features import feature_rows, fit_features
 from tripflow.schema import LABEL_COLUMN
 
+log = logging.getLogger(__name__)
+
 LINEAR = "Linear Regression"
 FOREST = "Random Forest Regressor"
 DEFAULT_SEED = 42
@@ -64,6 +68,8 @@ def fit_and_score(train: DataFrame, test: DataFrame, seed: int = DEFAULT_SEED) -
     """
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # Counting fills the cache both estimators then read, and reports the training size.
+        log.info("fitting on %d feature rows", train.count())
         linear = linear_regression().fit(train)
         forest = random_forest(seed).fit(train)
     finally:
