@@ -92,3 +92,27 @@ def test_no_python_in_cleaning_plan(spark):
 
     plan = cleaning.clean_trips(golden_trips(spark))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_literals_ignore_the_process_zone(spark):
+    import os
+    import time
+
+    from tests.fixtures import golden_trips
+    from tripflow.operators import cleaning
+
+    before = os.environ.get("TZ")
+    os.environ["TZ"] = "America/Chicago"
+    time.tzset()
+    try:
+        raw = golden_trips(spark)
+        sentinel = cleaning.fill_start_time(raw).where("trip_id = 'g10'").first().trip_start_timestamp
+        inside = cleaning.time_range_filter(raw, datetime(2024, 1, 5, 7, 0), datetime(2024, 1, 5, 7, 0)).count()
+    finally:
+        if before is None:
+            os.environ.pop("TZ")
+        else:
+            os.environ["TZ"] = before
+        time.tzset()
+    assert sentinel == datetime(1990, 1, 1)
+    assert inside == 2

@@ -7,9 +7,11 @@ so no session zone shift applies to ``TIMESTAMP_NTZ`` input.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, TimestampNTZType
 
 # Spark's day-of-week numbering, 1 = Sunday ... 7 = Saturday.
 DAY_NUMBERS = {
@@ -34,6 +36,15 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def timestamp_literal(value: datetime, dtype: DataType = TimestampNTZType()) -> Column:
+    """A wall-clock time as a literal of ``dtype``.
+
+    Built from its text: a Python ``datetime`` literal would be read in the
+    local zone of the Python process and could shift the time.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast(dtype)
+
+
 def month_key(ts: str | Column) -> Column:
     """``yyyy-MM`` text of a timestamp."""
     return F.date_format(_col(ts), "yyyy-MM")
