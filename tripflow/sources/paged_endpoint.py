@@ -10,7 +10,8 @@ retries the slice from its first page and, past its attempt limit, fails the
 job - a download never reports success with a page missing.
 
 Every request is emitted as one fetch record (``request_id, slice_id,
-slice_start, slice_end, page_offset, page_limit, fetched_at, status, body``),
+slice_start, slice_end, page_offset, page_limit, fetched_at, status, body``;
+``fetched_at`` in UTC),
 the layout of recorded fetches, so :mod:`tripflow.sources.feed` turns the
 result into served lines and :mod:`tripflow.plans.feed` into clean trips.
 
@@ -35,7 +36,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
@@ -118,7 +119,7 @@ class TripFeedReader(DataSourceReader):
                     partition.end,
                     offset,
                     self.limit,
-                    datetime.now(),
+                    datetime.now(timezone.utc).replace(tzinfo=None),
                     status,
                     body,
                 )
