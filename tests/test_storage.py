@@ -74,6 +74,7 @@ def test_failed_run_leaves_nothing_visible(spark, golden_parquet, scratch):
 
 
 def test_csv_input_binds_by_position(spark, scratch):
+    # Two made-up export lines; the second is deliberately corrupted.
     path = os.path.join(scratch, "raw.csv")
     header = "a,b,c,d,e,f,g,h,i,j,k,l,m,n,o,p,q,r,s,t,u,v,w\n"  # names are ignored
     full = 't1,x,2024-01-05T06:45:00.000,2024-01-05T07:00:00.000,900,2.5,,,8,32,10,1,0,0,11,Cash,"Cab ""One"", Inc",41.9,-87.6,POINT (-87.6 41.9),41.8,-87.7,POINT (-87.7 41.8)\n'
