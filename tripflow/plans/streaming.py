@@ -19,6 +19,7 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def streaming_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded fetches streamed through the continuous ingest; the appended table read back."""
     target, checkpoint = _folders(spark, "stream-feed")
     fetches = jobs.read_landing(spark, data_dir, FETCH_SCHEMA, "trip_feed_pages.parquet")
     jobs.feed_ingest(fetches, target, checkpoint).awaitTermination()
@@ -26,6 +27,7 @@ def streaming_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revisions streamed into the clean table keyed by trip id; the merged table read back."""
     table = keyed_clean_table(spark, data_dir)
     _, checkpoint = _folders(spark, "stream-revisions")
     revisions = jobs.read_landing(spark, data_dir, REVISION_SCHEMA, "trip_revisions.parquet")
@@ -34,6 +36,7 @@ def streaming_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips streamed through the running revenue aggregate; the final per-month figures."""
     target, checkpoint = _folders(spark, "stream-revenue")
     trips = jobs.read_landing(spark, data_dir, RAW_SCHEMA, "taxi_trips.parquet")
     jobs.monthly_revenue(trips, target, checkpoint).awaitTermination()
