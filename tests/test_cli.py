@@ -20,3 +20,18 @@ def test_etl_report_and_upsert(spark, scratch):
     spark.createDataFrame([], REVISION_SCHEMA).write.parquet(revisions)
     assert main(["upsert", table, revisions]) == 0
     assert storage.read_month_partitioned(spark, table).count() == 12
+
+
+def test_feed_etl_and_train(spark, scratch, sf0001):
+    from tests.test_feed import fetches_for
+    from tripflow.plans.etl import run_etl
+    from tripflow.sources.feed import FETCH_SCHEMA
+    from tripflow.sources.tables import table_path
+
+    fetches, feed_table, table, export = (os.path.join(scratch, d) for d in ("fetches", "feed", "table", "export"))
+    spark.createDataFrame(fetches_for({1: 6, 2: 3}), FETCH_SCHEMA).write.parquet(fetches)
+    assert main(["feed-etl", fetches, feed_table]) == 0
+    assert storage.read_month_partitioned(spark, feed_table).count() == 9
+    run_etl(spark, table_path(sf0001, "taxi_trips"), table, fmt="parquet")
+    assert main(["train", table, export]) == 0
+    assert {d for d in os.listdir(export) if d.startswith("model=")} == {"model=Linear Regression", "model=Random Forest Regressor"}
