@@ -102,3 +102,36 @@ def test_merge_layout(spark):
     merged = revisions.merge_revisions(target, source)
     assert merged.columns == CLEAN_COLUMNS + ["retrieved_at"]
     assert merged.count() == 13
+
+
+def test_interrupted_merge_is_finished_from_its_staged_copy(spark, scratch):
+    from tripflow.plans import revisions as merge_jobs
+
+    path = os.path.join(scratch, "t")
+    keyed_table(spark, path)
+    batch = spark.createDataFrame(
+        [revision("g11", datetime(2024, 7, 1), datetime(2024, 11, 30, 19, 0), 9.0)], REVISION_SCHEMA
+    )
+    expected_path = os.path.join(scratch, "expected")
+    keyed_table(spark, expected_path)
+    upsert_revisions(spark, expected_path, batch)
+    staged = []
+    original = merge_jobs.apply_staged_merge
+
+    def dies_before_applying(spark_, table_path, staged_path):
+        staged.append(staged_path)
+        raise RuntimeError("simulated crash before the months are replaced")
+
+    merge_jobs.apply_staged_merge = dies_before_applying
+    try:
+        try:
+            upsert_revisions(spark, path, batch)
+        except RuntimeError:
+            pass
+    finally:
+        merge_jobs.apply_staged_merge = original
+    assert read(spark, path)["g11"].month == "2024-12"
+    for _ in range(2):
+        assert merge_jobs.apply_staged_merge(spark, path, staged[0]) == ["2024-11", "2024-12"]
+    got = row_bag(storage.read_month_partitioned(spark, path, versioned=True).collect())
+    assert got == row_bag(storage.read_month_partitioned(spark, expected_path, versioned=True).collect())

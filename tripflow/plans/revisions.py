@@ -4,13 +4,17 @@
 the months of the revised trips' new starts and the months that held their
 previous versions. The newest cleaned version of each revised trip is
 materialised once; the affected months are read (partition pruning), merged
-with it in one shuffle on ``trip_id``, materialised with ``checkpoint()`` so
-the write does not read the folders it replaces, and written back with
-dynamic partition overwrite. Every other month is left as it is.
+with it in one shuffle on ``trip_id`` and written as a staged copy in the
+shared checkpoint folder, so the final write reads the copy rather than the
+folders it replaces; the copy then replaces those months by dynamic partition
+overwrite. Every other month is left as it is.
 """
 
 from __future__ import annotations
 
+import logging
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +24,8 @@ from tripflow.plans.sql_fragments import clean_select
 from tripflow.sources import storage
 from tripflow.sources.tables import taxi_trips, trip_revisions
 
+log = logging.getLogger(__name__)
+
 
 def affected_months(table: DataFrame, source: DataFrame) -> list[str]:
     """Months a merge of ``source`` rewrites: new months of the revised trips and months of their old rows.
@@ -40,6 +46,11 @@ def upsert_revisions(spark: SparkSession, table_path: str, revised: DataFrame) -
     (so a trip can move to another month) or is inserted; a version older than
     the one stored changes nothing, so applying the same revisions twice, or
     out of order, gives the same table. Returns the months rewritten.
+
+    The merged months are first written as a staged copy (with the list of
+    months to rewrite) under the session's checkpoint folder and only then
+    applied to the table, so a run that dies while replacing months can be
+    finished with :func:`apply_staged_merge` on the same staged copy.
     """
     # The newest cleaned version per trip feeds three steps; materialise it once.
     source = revisions.clean_revisions(revised).checkpoint(eager=True)
@@ -48,13 +59,29 @@ def upsert_revisions(spark: SparkSession, table_path: str, revised: DataFrame) -
     if not months:
         return months
     current = table.where(F.col("month").isin(months))
-    merged = revisions.merge_revisions(current, source).checkpoint(eager=True)
-    storage.write_month_partitioned(merged, table_path, mode=storage.OVERWRITE_PARTITIONS)
-    # A month whose every trip moved elsewhere receives no rows, so dynamic
-    # overwrite would leave its old files; replace them with an empty set.
-    kept = {r.month for r in merged.select("month").distinct().collect()}
+    staged = storage.workspace(spark, "merge")
+    storage.write_month_partitioned(revisions.merge_revisions(current, source), os.path.join(staged, "rows"))
+    spark.createDataFrame([(m,) for m in months], "month string").coalesce(1).write.parquet(
+        os.path.join(staged, "months")
+    )
+    log.info("merge of %d months staged at %s", len(months), staged)
+    apply_staged_merge(spark, table_path, staged)
+    return months
+
+
+def apply_staged_merge(spark: SparkSession, table_path: str, staged: str) -> list[str]:
+    """Replace the table's months by a staged merge; safe to repeat until it succeeds once.
+
+    Months with staged rows are replaced by dynamic partition overwrite; a
+    month whose every trip moved elsewhere has no staged rows, so its folder is
+    replaced by an empty file set.
+    """
+    months = sorted(r.month for r in spark.read.parquet(os.path.join(staged, "months")).collect())
+    rows = storage.read_month_partitioned(spark, os.path.join(staged, "rows"), versioned=True)
+    storage.write_month_partitioned(rows, table_path, mode=storage.OVERWRITE_PARTITIONS)
+    kept = {r.month for r in rows.select("month").distinct().collect()}
     for month in sorted(set(months) - kept):
-        storage.clear_month(merged, table_path, month)
+        storage.clear_month(rows, table_path, month)
     return months
 
 
