@@ -23,6 +23,7 @@ NATIVE_JOBS = {
     "net_starts_per_instant": intervals.net_starts_per_instant,
     "latest_revisions": revisions.latest_revisions,
     "feed_download": feed.feed_download,
+    "feed_slice_status": feed.feed_slice_status,
     "csv_scan": feed.csv_scan,
     "string_index": models.string_index,
     "one_hot": models.one_hot,
@@ -61,3 +62,6 @@ def test_per_trip_features_read_only_their_columns(spark, sf0001):
 def test_dashboard_figures_share_one_aggregate(spark, sf0001):
     plan = executed_plan(reports.monthly_report(spark, sf0001))
     assert plan.count("Expand") == 1
+    # One scan for every figure and one for the net starts behind the peak.
+    assert plan.count("FileScan parquet") == 2
+    assert " Sort " not in plan and "Join" not in plan
