@@ -16,18 +16,39 @@ from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
-# A chunk: the spaces before a word and the word itself, or spaces at the end.
-_CHUNKS = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+").findall
+# A chunk: the spaces before a word and the word itself, or spaces at the end. Common punctuation after
+# a letter or digit starts a chunk too, as it starts a token; so "word," and "word." share their word.
+_CHUNKS = re.compile(
+    r"[ \t\n\r]*+(?:[^\W_]++(?![^ \t\n\r.,;:!?])|[^ \t\n\r]+)|[ \t\n\r]+"
+).findall
 # SentencePiece marks a word's start by its space; spaces at the end stay with the last word.
 _SPACED = re.compile(r" *[^ ]+(?: +\Z)?| +").findall
 # Other white space may belong to a run that must not be cut; such texts are cut more carefully.
 _OTHER_SPACE = re.compile(r"[^\S \t\n\r]").search
 _CAREFUL = re.compile(r"(?<=\S)(?=[ \t\n\r])").split
 
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 1_000_000
 CACHED_CHUNKS = 1_000_000
 
 
+class _ChunkIds(dict):
+    """Ids of chunks as little-endian unsigned 32-bit integers; unknown chunks are encoded when asked for."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self._encode = encode
+
+    def learn(self, chunks: list[str]) -> None:
+        if len(self) > CACHED_CHUNKS:
+            self.clear()
+        for chunk, ids in zip(chunks, self._encode(chunks)):
+            self[chunk] = array("I", ids).tobytes()
+
+    def __missing__(self, chunk: str) -> bytes:
+        self.learn([chunk])
+        return self[chunk]
+
+
 def _json_chunks(text: str) -> list[str]:
     return _CAREFUL(text) if _OTHER_SPACE(text) else _CHUNKS(text)
 
@@ -47,12 +68,11 @@ class TextEncoder:
     """
 
     def __init__(self, path: str):
-        self._cache: dict[str, bytes] = {}
         if path.endswith(".model"):
             import sentencepiece
 
             processor = sentencepiece.SentencePieceProcessor(model_file=path)
-            self._encode = lambda chunks: processor.encode(chunks, num_threads=1)
+            encode = lambda chunks: processor.encode(chunks, num_threads=1)
             self._split = _piece_chunks
         else:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
@@ -61,32 +81,22 @@ class TextEncoder:
             tokenizer = Tokenizer.from_file(path)
             tokenizer.no_truncation()
             tokenizer.no_padding()
-            self._encode = lambda chunks: [
-                e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-            ]
+            encode = lambda chunks: [e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
             self._split = _json_chunks
-
-    def _chunks(self, texts: list[str]) -> Iterator[list[str]]:
-        """Each text's chunks, all of them in the cache."""
-        split = [self._split(text) for text in texts]
-        if len(self._cache) > CACHED_CHUNKS:
-            self._cache.clear()
-        missing = list(set().union(*split) - self._cache.keys())
-        for chunk, ids in zip(missing, self._encode(missing)):
-            self._cache[chunk] = array("I", ids).tobytes()
-        return iter(split)
+        self._known = _ChunkIds(encode)
 
     def ids(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; None counts as empty."""
-        for block in _blocks(texts):
-            for chunks in self._chunks(block):
-                yield b"".join(map(self._cache.__getitem__, chunks))
+        for text in texts:
+            yield b"".join(map(self._known.__getitem__, self._split(text or "")))
 
     def lengths(self, texts: Iterable[str | None]) -> Iterator[int]:
-        """Each text's number of ids."""
+        """Each text's number of ids; the new chunks of a block of texts are encoded in one call."""
         for block in _blocks(texts):
-            for chunks in self._chunks(block):
-                yield sum(map(len, map(self._cache.__getitem__, chunks))) // 4
+            split = [self._split(text) for text in block]
+            self._known.learn(list(set().union(*split) - self._known.keys()))
+            for chunks in split:
+                yield sum(map(len, map(self._known.__getitem__, chunks))) // 4
 
 
 def _blocks(texts: Iterable[str | None]) -> Iterator[list[str]]:
