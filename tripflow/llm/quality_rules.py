@@ -23,42 +23,69 @@ BOILERPLATE = (
 )
 # A mark of punctuation that a line of prose holds somewhere.
 SENTENCE_MARK = r"[.,;:!?…。！？]"
-# Two or more marks after one word, as in shouting and symbol spam.
+LONG_LINE = 120  # characters; a shorter line may be a heading
+# Two or more marks after one word, as in shouting and symbol spam; in prose they are rarer than one in so many characters.
 RUN_OF_MARKS = r"(?:!{2,}|\?{2,}|[#*$%&]{2,})(?=\s|$)"
+CHARACTERS_PER_RUN = 30
+# So many repeated windows of a text are looked up one by one.
+FEW_WINDOWS = 16
 
 
 def line_fails(line: Column) -> Column:
-    """Whether a line is navigation, boilerplate, symbol spam or a long run of words without any punctuation."""
-    n_words = F.size(F.split(F.trim(line), f"{SPACE}+"))
+    """Whether a line is navigation, boilerplate, symbol spam or long and without any punctuation."""
     return (
         line.rlike(NAVIGATION)
         | line.rlike(BOILERPLATE)
-        | (F.regexp_count(line, F.lit(RUN_OF_MARKS)) * 4 > n_words)
-        | ((n_words >= 20) & ~line.rlike(SENTENCE_MARK))
+        | (F.regexp_count(line, F.lit(RUN_OF_MARKS)) * CHARACTERS_PER_RUN > F.char_length(line))
+        | ((F.char_length(line) >= LONG_LINE) & ~line.rlike(SENTENCE_MARK))
     )
 
 
 def repeated_words(word_list: Column) -> Column:
-    """Words covered by three-word windows that occur twice or more in the text."""
+    """Words covered by three-word windows that occur twice or more in the text.
+
+    Sorted hashes show which windows repeat. Mostly there are none or few, which
+    are then looked up; for many, the windows are sorted with their places, so
+    the work never grows with the square of a text's length.
+    """
+
+    def covered(starts: Column) -> Column:
+        places = F.concat(starts, F.transform(starts, lambda i: i + 1), F.transform(starts, lambda i: i + 2))
+        return F.size(F.array_distinct(places))
+
+    def looked_up(hashes: Column, repeated: Column) -> Column:
+        found = F.transform(hashes, lambda h, i: F.when(F.array_contains(repeated, h), i))
+        return let(F.filter(found, lambda i: i.isNotNull()), covered)
+
+    def sorted_places(hashes: Column) -> Column:
+        places = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        found = let(
+            places,
+            lambda s: F.transform(
+                s, lambda x, i: F.when((x["h"] == F.get(s, i - 1)["h"]) | (x["h"] == F.get(s, i + 1)["h"]), x["i"])
+            ),
+        )
+        return let(F.filter(found, lambda i: i.isNotNull()), covered)
+
+    def count(hashes: Column) -> Column:
+        repeated = let(
+            F.sort_array(hashes), lambda s: F.array_distinct(F.filter(s, lambda h, i: h == F.get(s, i - 1)))
+        )
+        return let(
+            repeated,
+            lambda r: F.when(F.size(r) == 0, 0)
+            .when(F.size(r) <= FEW_WINDOWS, looked_up(hashes, r))
+            .otherwise(sorted_places(hashes)),
+        )
+
     windows = let(
         word_list,
         lambda w: F.transform(
             F.slice(w, 1, F.greatest(F.size(w) - 2, F.lit(0))),
-            lambda word, i: F.struct(F.xxhash64(word, F.get(w, i + 1), F.get(w, i + 2)).alias("h"), i.alias("i")),
-        ),
-    )
-    starts = let(
-        F.sort_array(windows),
-        lambda s: F.filter(
-            F.transform(
-                s,
-                lambda x, i: F.when((x["h"] == F.get(s, i - 1)["h"]) | (x["h"] == F.get(s, i + 1)["h"]), x["i"]),
-            ),
-            lambda i: i.isNotNull(),
+            lambda word, i: F.xxhash64(word, F.get(w, i + 1), F.get(w, i + 2)),
         ),
     )
-    covered = let(starts, lambda p: F.concat(p, F.transform(p, lambda i: i + 1), F.transform(p, lambda i: i + 2)))
-    return F.size(F.array_distinct(covered))
+    return let(windows, count)
 
 
 def clean_lines(

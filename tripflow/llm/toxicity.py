@@ -1,11 +1,12 @@
-"""Severity of toxic language by cumulative-link ordinal regression on words.
+"""Severity of toxic language by cumulative-link ordinal regression on word stems.
 
 Grades 0, 1, 2, ... are ordered. The model estimates, for each threshold k, the
-probability that a text's grade exceeds k, with one weight per word shared by
-all thresholds and one cut point per threshold. Such a model is an ordinary
+probability that a text's grade exceeds k, with one weight per stem shared by
+all thresholds and one cut point per threshold. A stem is a word's first letters,
+so inflected forms count together, and its feature is its share of the words. Such a model is an ordinary
 logistic regression on every example repeated once per threshold, so Spark's
 distributed solver fits it. The expected severity is the sum of the exceedance
-probabilities. An L1 penalty leaves few words with a weight; scoring is then a
+probabilities. An L1 penalty leaves few stems with a weight; scoring is then a
 column expression.
 """
 
@@ -14,32 +15,34 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm import tables
-from tripflow.llm.expressions import let, with_columns_once
+from tripflow.llm.expressions import let, share, with_columns_once
 
 # Labelled texts used for a fit, at most; they are the first in the order of a hash of their id.
 TRAINING_ROWS = 20_000
-VOCABULARY = 1 << 16
-# A word counts as evidence only if so many examples hold it.
-MIN_EXAMPLES = 5
-SOLVER = {"elasticNetParam": 1.0, "regParam": 0.003, "maxIter": 100, "standardization": False}
-# Words this many times as frequent in toxic examples as in others mark a toxic text.
+STEM_LETTERS = 5
+# A stem counts as evidence only if so many examples hold it.
+MIN_EXAMPLES = 3
+SOLVER = {"elasticNetParam": 1.0, "regParam": 0.0003, "maxIter": 100, "standardization": False}
+# Stems this many times as frequent in toxic examples as in others mark a toxic text.
 MARKER_LIFT = 5.0
 MAX_MARKERS = 1_000
 
 
-def lower_words(text: Column) -> Column:
-    """The runs of letters of a text in lower case; NULL and empty texts have one empty word."""
-    return F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+")
+def stems(text: Column) -> Column:
+    """The first letters of every word of a text in lower case; none for a text without letters or NULL."""
+    parts = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+")
+    return F.transform(F.filter(parts, lambda word: word != ""), lambda word: F.substring(word, 1, STEM_LETTERS))
 
 
 @dataclass
 class SeverityModel:
-    """Shared word weights, and a cut point per threshold in descending order of probability."""
+    """Shared stem weights, and a cut point per threshold in descending order of probability."""
 
     weights: dict[str, float]
     cuts: list[float]
@@ -50,72 +53,90 @@ class SeverityModel:
         if self.weights:
             known = F.lit(list(self.weights))
             weight = F.create_map(*[F.lit(x) for pair in self.weights.items() for x in pair])
-            found = F.array_intersect(lower_words(text), known)
-            total = F.aggregate(found, F.lit(0.0), lambda acc, word: acc + F.coalesce(weight[word], F.lit(0.0)))
+            total = let(stems(text), lambda all_stems: let(
+                F.array_intersect(all_stems, known),
+                lambda found: F.when(F.size(found) == 0, 0.0).otherwise(
+                    F.aggregate(
+                        F.filter(all_stems, lambda stem: F.array_contains(found, stem)),
+                        F.lit(0.0),
+                        lambda acc, stem: acc + weight[stem],
+                    ) * 100 / F.size(all_stems)
+                ),
+            ))
         return let(total, lambda z: F.array(*[1 / (1 + F.exp(-(z + F.lit(cut)))) for cut in self.cuts]))
 
 
+def marker_stems(examples: DataFrame, positive: Column) -> list[str]:
+    """Stems that are far more frequent in positive examples than in others, the most frequent first."""
+    hit, miss = F.sum(positive.cast("int")), F.sum((~positive).cast("int"))
+    sizes = examples.agg(F.coalesce(hit, F.lit(0)).alias("hit"), F.coalesce(miss, F.lit(0)).alias("miss")).first()
+    lift = (F.col("hit") / max(sizes["hit"], 1)) / ((F.col("miss") + 1) / max(sizes["miss"], 1))
+    markers = (
+        examples.select(positive.alias("positive"), F.explode(F.array_distinct("stems")).alias("stem"))
+        .groupBy("stem")
+        .agg(F.sum(F.col("positive").cast("int")).alias("hit"), F.sum((~F.col("positive")).cast("int")).alias("miss"))
+        .where((F.col("hit") >= MIN_EXAMPLES) & (lift >= MARKER_LIFT))
+        .orderBy(F.desc("hit"), "stem").limit(MAX_MARKERS)
+    )
+    return [row["stem"] for row in markers.collect()]
+
+
 def grade_toxic(examples: DataFrame) -> DataFrame:
-    """Severity grades for examples (``words``, ``toxic``) whose labels say only toxic (1) or not (0).
+    """Severity grades for examples (``stems``, ``toxic``) whose labels say only toxic (1) or not (0).
 
-    Grade 0 is not toxic. A toxic text gets grade 2 if it holds more marker
-    words than the median toxic text, else 1. Markers are the words that are far
-    more frequent in toxic examples.
+    Grade 0 is not toxic. A toxic text gets grade 2 if a larger share of its words
+    are markers than in the median toxic text, else 1.
     """
-    toxic, clean = F.sum(F.col("toxic")), F.sum(1 - F.col("toxic"))
-    sizes = examples.agg(F.coalesce(toxic, F.lit(0)).alias("toxic"), F.coalesce(clean, F.lit(0)).alias("clean")).first()
-    lift = (toxic / max(sizes["toxic"], 1)) / ((clean + 1) / max(sizes["clean"], 1))
-    markers = (
-        examples.select("toxic", F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word").agg(toxic.alias("n"), lift.alias("lift"))
-        .where((F.col("n") >= MIN_EXAMPLES) & (F.col("lift") >= MARKER_LIFT))
-        .orderBy(F.desc("n"), "word").limit(MAX_MARKERS)
+    known = F.lit(marker_stems(examples, F.col("toxic") == 1) or [""])
+    held = let(
+        F.array_intersect("stems", known),
+        lambda found: F.filter("stems", lambda stem: F.array_contains(found, stem)),
     )
-    known = F.lit([row["word"] for row in markers.collect()] or [""])
-    counted = examples.withColumn("markers", F.size(F.array_intersect("words", known))).checkpoint()
+    counted = examples.withColumn("markers", share(F.size(held), F.size("stems"))).checkpoint()
     median = counted.where("toxic = 1").agg(F.median("markers")).first()[0] or 0.0
     return counted.withColumn("grade", F.col("toxic") * (1 + (F.col("markers") > median).cast("int"))).drop("markers")
 
 
 def fit_severity(examples: DataFrame) -> SeverityModel:
-    """Fit the model on examples with an array of ``words`` and an integer ``grade`` from 0.
+    """Fit the model on examples with an array of ``stems`` and an integer ``grade`` from 0.
 
-    With fewer than two grades among the examples, every text gets the lowest
-    severity, or the highest seen.
+    Only marker stems of the graded texts are features. With fewer than two grades
+    among the examples, every text gets the lowest severity, or the highest seen.
     """
     highest, n_grades = examples.agg(F.max("grade"), F.countDistinct("grade")).first()
     if n_grades < 2:
         return SeverityModel({}, [5.0] * highest if highest else [-5.0])
-    minimum = float(min(MIN_EXAMPLES, examples.count()))
-    vectorizer = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY, minDF=minimum, binary=True)
-    counter = vectorizer.fit(examples)
+    vocabulary = marker_stems(examples, F.col("grade") > 0)
+    if not vocabulary:
+        return SeverityModel({}, [-5.0] * highest)
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="stems", outputCol="counts")
+    shares = F.udf(lambda v, n: Vectors.sparse(v.size, v.indices, v.values * 100 / max(n, 1)), VectorUDT())
     thresholds = counter.transform(examples).select(
-        "counts", "grade", F.explode(F.sequence(F.lit(0), F.lit(highest - 1))).alias("k")
+        shares("counts", F.size("stems")).alias("shares"), "grade", F.explode(F.sequence(F.lit(0), F.lit(highest - 1))).alias("k")
     )
     steps = [F.when(F.col("k") >= i, 1.0).otherwise(0.0).alias(f"step{i}") for i in range(1, highest)]
-    rows = thresholds.select("counts", *steps, (F.col("grade") > F.col("k")).cast("double").alias("label"))
-    names = ["counts", *(f"step{i}" for i in range(1, highest))]
+    rows = thresholds.select("shares", *steps, (F.col("grade") > F.col("k")).cast("double").alias("label"))
+    names = ["shares", *(f"step{i}" for i in range(1, highest))]
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
     fitted = LogisticRegression(**SOLVER).fit(vectors)
     coefficients = fitted.coefficients.toArray()
-    words = counter.vocabulary
     cuts = [float(fitted.intercept)]
-    for step in coefficients[len(words) :]:
+    for step in coefficients[len(vocabulary) :]:
         cuts.append(cuts[-1] + min(float(step), 0.0))  # a higher grade is never likelier than a lower one
-    return SeverityModel({w: float(c) for w, c in zip(words, coefficients) if c and w}, cuts)
+    return SeverityModel({stem: float(c) for stem, c in zip(vocabulary, coefficients) if c}, cuts)
 
 
-def labelled_words(
+def labelled_stems(
     documents: DataFrame, labels: DataFrame, text: str = "text", id_column: str = "doc_id",
     training_rows: int = TRAINING_ROWS,
 ) -> DataFrame:
-    """``words`` and ``toxic`` of at most ``training_rows`` labelled documents; only their ids are sent to the scan."""
+    """``stems`` and ``toxic`` of at most ``training_rows`` labelled documents; only their ids are sent to the scan."""
     sample = (
         labels.where(F.col("toxic").isin(0, 1)).select(F.col(id_column).alias("_id"), "toxic")
         .orderBy(F.xxhash64("_id"), "_id").limit(training_rows)
     )
     texts = documents.select(F.col(id_column).alias("_id"), F.col(text).alias("text"))
-    return texts.join(F.broadcast(sample), "_id").select(lower_words(F.col("text")).alias("words"), "toxic")
+    return texts.join(F.broadcast(sample), "_id").select(stems(F.col("text")).alias("stems"), "toxic")
 
 
 def score_severity(documents: DataFrame, model: SeverityModel, text: str = "text") -> DataFrame:
@@ -141,6 +162,6 @@ def score_severity(documents: DataFrame, model: SeverityModel, text: str = "text
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected severity of toxic language in every document."""
     documents = tables.read(spark, data_dir, "documents").select("doc_id", "text")
-    examples = labelled_words(documents, tables.read(spark, data_dir, "labels")).checkpoint()
+    examples = labelled_stems(documents, tables.read(spark, data_dir, "labels")).checkpoint()
     model = fit_severity(grade_toxic(examples))
     return score_severity(documents, model).select("doc_id", "severity", "grade", "toxic")

@@ -13,17 +13,19 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm import tables
 from tripflow.llm.pairs import (
-    LINKS_DDL, SAME, classes, complete_runs, deal_buckets, in_runs, linked_members, run_bounds, run_pairs,
+    LINKS_DDL, SAME, classes, complete_runs, connected_components, deal_buckets, in_runs, linked_members,
+    run_bounds, run_pairs,
 )
 
 BLOCKS = 3
 CODES = 64  # per block; raise it with the number of vectors, the filters grow with its third power
-FILTERS_PER_VECTOR = 40
+FILTERS_PER_VECTOR = 24
 SEED = 42
 MATRIX_RUN = 64  # longer runs are compared by matrix products
 
@@ -60,99 +62,69 @@ class CapFilters:
         return row[at], (i[at] * codes + j[at]) * codes + k
 
 
-def _matrix(column: pa.ChunkedArray, rows: int) -> np.ndarray:
-    """A list column of equally long lists as a matrix."""
-    values = column.combine_chunks()
-    values = values.chunk(0) if isinstance(values, pa.ChunkedArray) else values
-    return values.flatten().to_numpy(zero_copy_only=False).reshape(rows, -1)
+def _units(column: pa.Array) -> list[np.ndarray]:
+    """Unit vectors in double precision; scaling by the largest component first keeps extreme ones finite."""
+    vectors = [np.asarray(v, float) for v in column.to_pylist()]
+    scaled = [v / np.abs(v).max() for v in vectors]
+    return [v / np.sqrt(v @ v) for v in scaled]
 
 
-def _first_shared(filters: np.ndarray, current: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Whether the current filter is the first that both vectors of a pair belong to; so a pair counts once."""
-    first = np.empty(len(left), bool)
-    for start in range(0, len(left), 20_000):
-        part = slice(start, start + 20_000)
-        a, b, now = filters[left[part]], filters[right[part]], current[left[part]]
-        earlier = np.where(a < now[:, None], a, -1)
-        shared = np.zeros(len(now), bool)
-        for column in range(b.shape[1]):
-            shared |= (earlier == b[:, column, None]).any(axis=1)
-        first[part] = ~shared
-    return first
-
-
-def link_vectors(vectors: DataFrame, threshold: float, per_vector: int, codes: int) -> DataFrame:
-    """Links among distinct vectors ``id, label, vector, copies`` of one length: one row per member and task."""
-
-    def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        caps: dict[int, CapFilters] = {}
-        for batch in batches:
-            lengths = np.diff(batch.column("vector").offsets.to_numpy())
-            for dimension in np.unique(lengths):
-                rows = batch.filter(pa.array(lengths == dimension))
-                if dimension not in caps:
-                    caps[dimension] = CapFilters(int(dimension), codes, per_vector)
-                for start in range(0, rows.num_rows, 500):
-                    yield from _assigned(rows.slice(start, 500), caps[dimension], int(dimension))
+def _close_pairs(threshold: float):
+    """A task's comparison of the runs' vectors by matrix products; copies of a vector count as its links too."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in complete_runs(batches):
-            run, side, ids = (table[name].to_numpy() for name in ("run", "side", "id"))
-            current, copies = table["filter"].to_numpy(), table["copies"].to_numpy()
-            n = table.num_rows
-            unit = np.stack([np.frombuffer(v, "<f8") for v in table["unit"].to_pylist()]) if n else np.empty((0, 1))
-            lists = [np.frombuffer(v, "<i4") for v in table["filters"].to_pylist()]
-            filters = np.full((n, max(map(len, lists), default=0)), -2)
-            for row, values in enumerate(lists):
-                filters[row, : len(values)] = values
+            run, side, ids, copies = (table[name].to_numpy() for name in ("run", "side", "id", "copies"))
+            units = np.stack(_units(table["vector"]))
             pairs = []
             bounds = run_bounds(run)
             long = np.diff(bounds) > MATRIX_RUN
             for start, end in zip(bounds[:-1][long], bounds[1:][long]):
-                a, b = np.nonzero(np.triu(unit[start:end] @ unit[start:end].T >= threshold, 1))
+                a, b = np.nonzero(np.triu(units[start:end] @ units[start:end].T >= threshold, 1))
                 a, b = a + start, b + start
                 wanted = (side[a] == SAME) | (side[a] != side[b])
                 pairs.append((a[wanted], b[wanted]))
             short = np.flatnonzero(~np.repeat(long, np.diff(bounds)))
             for a, b in run_pairs(run[short], side[short]):
                 a, b = short[a], short[b]
-                close = np.einsum("ij,ij->i", unit[a], unit[b]) >= threshold
+                close = np.einsum("ij,ij->i", units[a], units[b]) >= threshold
                 pairs.append((a[close], b[close]))
-            left, right = (np.concatenate(p) if p else np.empty(0, int) for p in zip(*pairs)) if pairs else ([], [])
+            left, right = (np.concatenate(p) for p in zip(*pairs)) if pairs else ((), ())
             if len(left):
-                once = _first_shared(filters, current, left, right)
-                if once.any():
-                    yield linked_members(ids, copies, left[once], right[once])
+                yield linked_members(ids, copies, left, right)
 
-    assigned = vectors.mapInArrow(
-        assign,
-        "id bigint, copies bigint, label string, dimension int, unit binary, filters binary, filter int",
-    )
-    keyed = assigned.withColumn("bucket", F.xxhash64("label", "dimension", "filter")).drop("label", "dimension")
-    return in_runs(deal_buckets(keyed, "bucket")).mapInArrow(compare, LINKS_DDL)
-
-
-def _assigned(rows: pa.RecordBatch, caps: CapFilters, dimension: int) -> Iterator[pa.RecordBatch]:
-    """One row per vector and filter, with the unit vector and all its filters."""
-    values = rows.column("vector").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, dimension)
-    unit = values / np.abs(values).max(axis=1, keepdims=True)
-    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-    row, number = caps.decode(unit)
-    if not len(row):
-        return
-    starts = np.searchsorted(row, np.arange(rows.num_rows + 1))
-    packed = [number[a:b].astype("<i4").tobytes() for a, b in zip(starts[:-1], starts[1:])]
-    vectors = [u.astype("<f8").tobytes() for u in unit]
-    taken = rows.take(pa.array(row))
-    yield pa.RecordBatch.from_arrays(
-        [
-            taken.column("id"), taken.column("copies"), taken.column("label"),
-            pa.array(np.full(len(row), dimension, np.int32)),
-            pa.array([vectors[i] for i in row], pa.binary()), pa.array([packed[i] for i in row], pa.binary()),
-            pa.array(number.astype(np.int32)),
-        ],
-        names=["id", "copies", "label", "dimension", "unit", "filters", "filter"],
-    )
+    return compare
+
+
+def link_vectors(vectors: DataFrame, threshold: float, per_vector: int, codes: int) -> DataFrame:
+    """Links among distinct vectors ``id, label, vector, copies``: one row per member and task.
+
+    Vectors that share a filter and are close enough tie small groups together.
+    Then every pair of a group is compared once, so a pair is counted once however
+    many filters it shares, and pairs that share none are found through others.
+    """
+
+    def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        caps: dict[int, CapFilters] = {}
+        for batch in batches:
+            lengths = pc.list_value_length(batch.column("vector")).to_numpy()
+            for dimension in np.unique(lengths).tolist():
+                rows = batch.filter(pa.array(lengths == dimension))
+                if dimension not in caps:
+                    caps[dimension] = CapFilters(dimension, codes, per_vector)
+                for start in range(0, rows.num_rows, 500):
+                    part = rows.slice(start, 500)
+                    row, number = caps[dimension].decode(np.stack(_units(part.column("vector"))))
+                    taken = part.select(["id", "label"]).take(pa.array(row))
+                    yield taken.append_column("filter", pa.array(number + dimension * codes**BLOCKS, pa.int64()))
+
+    assigned = vectors.mapInArrow(assign, "id bigint, label string, filter bigint")
+    shared = deal_buckets(assigned.select("id", F.xxhash64("label", "filter").alias("bucket")), "bucket")
+    payload = vectors.select("id", "vector", "copies")
+    compare = _close_pairs(threshold)
+    ties = in_runs(shared.join(payload, "id")).mapInArrow(compare, LINKS_DDL)
+    groups = connected_components(ties.select("id", "root").distinct())
+    return in_runs(deal_buckets(groups, "component").join(payload, "id")).mapInArrow(compare, LINKS_DDL)
 
 
 def near_duplicate_vectors(
