@@ -40,6 +40,7 @@ class CapFilters:
         self.rotation = np.linalg.qr(random.standard_normal((padded, padded)))[0][:dimension]
         books = random.standard_normal((BLOCKS, codes, self.width))
         self.books = books / np.linalg.norm(books, axis=2, keepdims=True) / np.sqrt(BLOCKS)
+        self.least = max(1, per_vector // 2)
         # The threshold that random directions exceed for `per_vector` filters on average.
         sample = random.standard_normal((200, dimension))
         scores = self._scores(sample / np.linalg.norm(sample, axis=1, keepdims=True))
@@ -53,20 +54,41 @@ class CapFilters:
         return np.einsum("nbw,bcw->bnc", turned, self.books)
 
     def decode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All filters that unit vectors exceed: positions of the vectors, and filter numbers, in order."""
-        first, second, third = self._scores(vectors)
+        """All filters that unit vectors exceed: positions of the vectors, and filter numbers.
+
+        A vector that exceeds few, because it lies between the codes, gets a lower
+        threshold until it has a fair number.
+        """
+        scores = self._scores(vectors)
+        threshold, open_rows, found = self.threshold, np.arange(len(vectors)), []
+        while len(open_rows):
+            row, number = self._exceeding(scores[:, open_rows], threshold)
+            enough = np.bincount(row, minlength=len(open_rows)) >= self.least
+            found.append((open_rows[row[enough[row]]], number[enough[row]]))
+            open_rows, threshold = open_rows[~enough], 0.9 * threshold
+        rows, numbers = zip(*found)
+        return np.concatenate(rows), np.concatenate(numbers)
+
+    def _exceeding(self, scores: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+        """Code combinations above the threshold; pairs that no third code can lift are left out early."""
+        first, second, third = scores
         codes = first.shape[1]
-        open_after_two = self.threshold - third.max(axis=1)
+        open_after_two = threshold - third.max(axis=1)
         row, i, j = np.nonzero(first[:, :, None] + second[:, None, :] >= open_after_two[:, None, None])
-        at, k = np.nonzero((first[row, i] + second[row, j])[:, None] + third[row] >= self.threshold)
+        at, k = np.nonzero((first[row, i] + second[row, j])[:, None] + third[row] >= threshold)
         return row[at], (i[at] * codes + j[at]) * codes + k
 
 
-def _units(column: pa.Array) -> list[np.ndarray]:
-    """Unit vectors in double precision; scaling by the largest component first keeps extreme ones finite."""
+def _units(column: pa.Array) -> np.ndarray:
+    """Unit vectors in double precision; shorter ones end in zeros.
+
+    Scaling by the largest component first keeps extreme vectors finite.
+    """
     vectors = [np.asarray(v, float) for v in column.to_pylist()]
-    scaled = [v / np.abs(v).max() for v in vectors]
-    return [v / np.sqrt(v @ v) for v in scaled]
+    units = np.zeros((len(vectors), max(map(len, vectors))))
+    for row, vector in zip(units, vectors):
+        row[: len(vector)] = vector / np.abs(vector).max()
+    return units / np.linalg.norm(units, axis=1, keepdims=True)
 
 
 def _close_pairs(threshold: float):
@@ -75,7 +97,7 @@ def _close_pairs(threshold: float):
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in complete_runs(batches):
             run, side, ids, copies = (table[name].to_numpy() for name in ("run", "side", "id", "copies"))
-            units = np.stack(_units(table["vector"]))
+            units = _units(table["vector"])
             pairs = []
             bounds = run_bounds(run)
             long = np.diff(bounds) > MATRIX_RUN
@@ -114,7 +136,7 @@ def link_vectors(vectors: DataFrame, threshold: float, per_vector: int, codes: i
                     caps[dimension] = CapFilters(dimension, codes, per_vector)
                 for start in range(0, rows.num_rows, 500):
                     part = rows.slice(start, 500)
-                    row, number = caps[dimension].decode(np.stack(_units(part.column("vector"))))
+                    row, number = caps[dimension].decode(_units(part.column("vector")))
                     taken = part.select(["id", "label"]).take(pa.array(row))
                     yield taken.append_column("filter", pa.array(number + dimension * codes**BLOCKS, pa.int64()))
 
