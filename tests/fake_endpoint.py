@@ -39,5 +39,16 @@ def serve(url: str) -> tuple[int, str]:
     return 200, "\n".join([",".join(RAW_COLUMNS), *page]) + "\n"
 
 
+def serve_logged(url: str) -> tuple[int, str]:
+    """Serves every request at once and notes it in the file that the address names."""
+    query = urllib.parse.parse_qs(urllib.parse.urlsplit(url).query)
+    lo, hi = (datetime.fromisoformat(part.split("'")[1]) for part in query["$where"][0].split(" and "))
+    offset, limit = int(query["$offset"][0]), int(query["$limit"][0])
+    with open(query["log"][0], "a") as log:
+        log.write(f"{lo} {offset}\n")
+    page = trips_between(lo, hi)[offset : offset + limit]
+    return 200, "\n".join([",".join(RAW_COLUMNS), *page]) + "\n"
+
+
 def always_failing(url: str) -> tuple[int, str]:
     return 500, '{"error": "down"}'

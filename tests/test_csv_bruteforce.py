@@ -11,9 +11,9 @@ from tripflow.plans.feed import LINE_KEYS, feed_download
 from tripflow.schema import RAW_SCHEMA
 from tripflow.sources import csv_lines
 
-INT = re.compile(r"[+-]?\d+")
-FLOAT = re.compile(r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?")
-STAMP = re.compile(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}")
+INT = re.compile(r"[0-9]+")
+FLOAT = re.compile(r"-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)")
+STAMP = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}")
 
 
 def parse_value(text, dtype):
@@ -87,3 +87,34 @@ def test_quarantine_matches_python(spark, lines):
             expected[(row.slice_id, row.page_offset, row.line_no)] = (len(fields), bad)
     assert got == expected
     assert expected, "the feed holds malformed lines"
+
+
+def test_values_need_the_exact_form_of_their_type(spark):
+    # Made-up values that other parsers take for numbers.
+    columns = RAW_SCHEMA.fieldNames()
+    seconds, miles, company = (columns.index(c) for c in ("trip_seconds", "trip_miles", "company"))
+    rows = []
+    for k, (n, x) in enumerate([("12", "2.5"), ("+12", "12d"), ("-1", "1.5f"), (" 12", "0x1p3"), ("1e3", "Infinity"), ("\u0669", " 2.5"), ("7", "NaN")]):
+        fields = [""] * len(columns)
+        fields[seconds], fields[miles], fields[company] = n, x, 'The "Big" Cab'
+        fields[company + 1 :] = [""] * (len(columns) - company - 1)
+        rows.append((1, 0, k, ",".join(fields)))
+    made_up = spark.createDataFrame(rows, "slice_id bigint, page_offset bigint, line_no int, line string")
+    got = {r.line_no: (r.trip_seconds, r.trip_miles, r.company) for r in csv_lines.csv_scan(made_up, LINE_KEYS).collect()}
+    assert got[0] == (12, 2.5, 'The "Big" Cab') and got[6][0] == 7 and math.isnan(got[6][1])
+    assert all(got[k][:2] == (None, None) for k in range(1, 6))
+    bad = {r.line_no: (r.n_fields, r.bad_columns) for r in csv_lines.csv_malformed_rows(made_up, LINE_KEYS).collect()}
+    assert bad == {k: (23, ["trip_seconds", "trip_miles"]) for k in range(1, 6)}
+
+
+def test_a_quote_inside_a_field_does_not_open_one(spark):
+    line = 'a"b,c"d' + "," * 21
+    made_up = spark.createDataFrame([(1, 0, 1, line), (1, 0, 2, '"x,""y""",z' + "," * 21)], "slice_id bigint, page_offset bigint, line_no int, line string")
+    counts = [r.n for r in made_up.select(csv_lines.field_count("line").alias("n")).collect()]
+    assert counts == [23, 23]
+    assert csv_lines.csv_malformed_rows(made_up, LINE_KEYS).count() == 0
+
+
+def test_each_line_is_split_once(lines):
+    plan = csv_lines.csv_malformed_rows(lines, LINE_KEYS)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_csv") == 1

@@ -1,11 +1,12 @@
 """The endpoint data source against a made-up endpoint served by a local function."""
 
+import os
 from datetime import datetime
 
 import pytest
 
 from tests.fake_endpoint import trips_between
-from tripflow.sources import feed
+from tripflow.sources import feed, paged_endpoint
 from tripflow.sources.paged_endpoint import TripFeedSource, data_line_count, page_url
 
 
@@ -29,6 +30,26 @@ def test_pages_every_slice_and_retries(spark):
     assert ids == expected
 
 
+def test_feed_lines_ask_for_each_page_once(spark, scratch):
+    log = os.path.join(scratch, "requests")
+    spark.dataSource.register(TripFeedSource)
+    options = {"url": f"https://example.invalid/trips.csv?log={log}", "page_limit": "4", "slice_days": str(2 / 24)}
+    window = {"start": "2024-01-01T00:00:00", "end": "2024-01-01T05:00:00", "fetcher": "tests.fake_endpoint:serve_logged"}
+    assert feed.feed_lines(spark.read.format("trip_feed").options(**options, **window).load()).count() == 15
+    with open(log) as requests:
+        asked = requests.read().splitlines()
+    assert len(asked) == len(set(asked)) == 5
+
+
+def test_network_errors_are_retried(monkeypatch):
+    def times_out(*_args, **_kwargs):
+        raise TimeoutError("no answer")
+
+    monkeypatch.setattr(paged_endpoint.urllib.request, "urlopen", times_out)
+    status, _ = paged_endpoint.http_fetch("https://example.invalid/trips.csv")
+    assert status in paged_endpoint.RETRYABLE
+
+
 def test_permanent_failure_fails_the_job(spark):
     fetches = read_feed(
         spark, start="2024-01-01T00:00:00", end="2024-01-01T02:00:00", max_attempts="2",

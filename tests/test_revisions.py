@@ -3,11 +3,13 @@
 import os
 from datetime import datetime
 
+import pytest
+
 from tests.conftest import row_bag
 from tests.fixtures import golden_trips, raw_row
 from tripflow.operators import revisions
 from tripflow.operators.cleaning import clean_trips
-from tripflow.plans.revisions import upsert_revisions
+from tripflow.plans.revisions import compact_table, upsert_revisions
 from tripflow.schema import CLEAN_COLUMNS, REVISION_SCHEMA
 from tripflow.sources import storage
 
@@ -95,43 +97,49 @@ def test_emptied_month_is_cleared(spark, scratch):
 
 
 def test_merge_layout(spark):
-    target = clean_trips(golden_trips(spark))
+    target = revisions.with_version(clean_trips(golden_trips(spark)))
     source = revisions.clean_revisions(
         spark.createDataFrame([revision("n01", datetime(2024, 7, 2), datetime(2024, 6, 20), 9.0)], REVISION_SCHEMA)
     )
-    merged = revisions.merge_revisions(target, source)
+    newer, months = revisions.newer_revisions(target, source)
+    merged = revisions.merge_revisions(target, newer)
     assert merged.columns == CLEAN_COLUMNS + ["retrieved_at"]
-    assert merged.count() == 13
-
+    assert merged.count() == 13 and months.count() == 0
 
-def test_interrupted_merge_is_finished_from_its_staged_copy(spark, scratch):
-    from tripflow.plans import revisions as merge_jobs
 
-    path = os.path.join(scratch, "t")
+def test_merge_stopped_after_a_month_was_removed_is_finished_at_the_next_start(spark, scratch, monkeypatch):
+    path, expected = os.path.join(scratch, "t"), os.path.join(scratch, "expected")
     keyed_table(spark, path)
+    keyed_table(spark, expected)
     batch = spark.createDataFrame(
-        [revision("g11", datetime(2024, 7, 1), datetime(2024, 11, 30, 19, 0), 9.0)], REVISION_SCHEMA
+        [revision("g11", datetime(2024, 7, 1), datetime(2024, 1, 30, 19, 0), 9.0)], REVISION_SCHEMA
     )
-    expected_path = os.path.join(scratch, "expected")
-    keyed_table(spark, expected_path)
-    upsert_revisions(spark, expected_path, batch)
-    staged = []
-    original = merge_jobs.apply_staged_merge
-
-    def dies_before_applying(spark_, table_path, staged_path):
-        staged.append(staged_path)
-        raise RuntimeError("simulated crash before the months are replaced")
-
-    merge_jobs.apply_staged_merge = dies_before_applying
-    try:
-        try:
+    upsert_revisions(spark, expected, batch)
+
+    def dies(*_args, **_kwargs):
+        storage.clear_month(spark, path, "2024-01")
+        raise RuntimeError("simulated crash between removing a month and writing it")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(storage, "write_month_partitioned", dies)
+        with pytest.raises(RuntimeError):
             upsert_revisions(spark, path, batch)
-        except RuntimeError:
-            pass
-    finally:
-        merge_jobs.apply_staged_merge = original
-    assert read(spark, path)["g11"].month == "2024-12"
-    for _ in range(2):
-        assert merge_jobs.apply_staged_merge(spark, path, staged[0]) == ["2024-11", "2024-12"]
+    assert not os.listdir(os.path.join(path, "month=2024-01"))
+    upsert_revisions(spark, path, spark.createDataFrame([], REVISION_SCHEMA))
     got = row_bag(storage.read_month_partitioned(spark, path, versioned=True).collect())
-    assert got == row_bag(storage.read_month_partitioned(spark, expected_path, versioned=True).collect())
+    assert got == row_bag(storage.read_month_partitioned(spark, expected, versioned=True).collect())
+    assert not os.listdir(os.path.join(path, "month=2024-12"))
+
+
+def test_compaction_leaves_one_row_per_trip_in_few_files(spark, scratch):
+    path = os.path.join(scratch, "t")
+    trips = clean_trips(golden_trips(spark))
+    for _ in range(3):
+        storage.write_month_partitioned(trips.repartition(4), path)
+    compact_table(spark, path)
+    once = row_bag(storage.read_month_partitioned(spark, path).collect())
+    assert once == row_bag(trips.dropDuplicates(["trip_id"]).collect())
+    folders = [d for d in os.listdir(path) if d.startswith("month=")]
+    assert all(sum(f.endswith(".parquet") for f in os.listdir(os.path.join(path, d))) == 1 for d in folders)
+    compact_table(spark, path)
+    assert row_bag(storage.read_month_partitioned(spark, path).collect()) == once

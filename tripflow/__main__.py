@@ -41,6 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("table")
     report.add_argument("output")
     report.add_argument("--month")
+    report.add_argument("--peaks", help="saved peak report; with --month only that month's trips are then read")
     train = jobs.add_parser("train", help="fit both regressors and export test predictions")
     train.add_argument("table")
     train.add_argument("export")
@@ -67,6 +68,10 @@ def main(argv: list[str] | None = None) -> int:
 
         months = upsert_revisions(spark, args.table, spark.read.schema(REVISION_SCHEMA).parquet(args.revisions))
         print("rewrote months:", ", ".join(months) or "none")
+    elif args.job == "report" and args.month and args.peaks:
+        from tripflow.plans.reports_csv import one_month_report
+
+        one_month_report(spark, args.table, args.peaks, args.month).write.mode("overwrite").parquet(args.output)
     elif args.job == "report":
         from tripflow.operators import intervals, reports
         from tripflow.sources.storage import read_month_partitioned

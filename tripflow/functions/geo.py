@@ -10,7 +10,7 @@ EARTH_RADIUS_KM = 6371.0
 # A signed decimal number such as -87.6298, 41 or .5 (no exponent).
 _NUMBER = r"([-+]?(?:\d+\.?\d*|\.\d+))"
 # Well-known-text point: `POINT (x y)` with x the longitude and y the latitude.
-POINT_PATTERN = r"^POINT \(" + _NUMBER + r" " + _NUMBER + r"\)$"
+POINT_PATTERN = r"^POINT \(" + _NUMBER + r" " + _NUMBER + r"\)\z"
 
 
 def _col(c: str | Column) -> Column:

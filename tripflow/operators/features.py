@@ -86,13 +86,17 @@ class DropMissingLabel(Transformer, DefaultParamsReadable, DefaultParamsWritable
         return dataset.na.drop(subset=[self.getOrDefault(self.label)])
 
 
-def feature_pipeline(weekend_days: Iterable[str] = DEFAULT_WEEKEND_DAYS) -> Pipeline:
+def feature_pipeline(weekend_days: Iterable[str] = DEFAULT_WEEKEND_DAYS, missing: str = "skip") -> Pipeline:
     """Indexes and one-hot codes, interactions and positive filter, scaling, assembly.
 
     Stage order matters: indexes are fitted on every row given to ``fit`` (rows
     with a NULL category are then skipped, so the vector width stays fixed),
     while the deviations are fitted on the positive rows only, before rows with
     a NaN label are dropped.
+
+    ``missing`` says what happens to trips without a payment type or company:
+    ``skip`` leaves them out, ``keep`` gives them a code of zeros (every label then
+    has a slot of its own), ``error`` fails the job.
     """
     index_cols = [f"{c}_index" for c in CATEGORY_COLUMNS]
     code_cols = [f"{c}_encoded" for c in CATEGORY_COLUMNS]
@@ -101,7 +105,7 @@ def feature_pipeline(weekend_days: Iterable[str] = DEFAULT_WEEKEND_DAYS) -> Pipe
             StringIndexer(
                 inputCols=CATEGORY_COLUMNS,
                 outputCols=index_cols,
-                handleInvalid="skip",
+                handleInvalid=missing,
                 stringOrderType="frequencyDesc",
             ),
             OneHotEncoder(inputCols=index_cols, outputCols=code_cols, dropLast=True),
@@ -119,8 +123,10 @@ def feature_pipeline(weekend_days: Iterable[str] = DEFAULT_WEEKEND_DAYS) -> Pipe
     )
 
 
-def fit_features(clean: DataFrame, weekend_days: Iterable[str] = DEFAULT_WEEKEND_DAYS) -> PipelineModel:
-    return feature_pipeline(weekend_days).fit(clean)
+def fit_features(
+    clean: DataFrame, weekend_days: Iterable[str] = DEFAULT_WEEKEND_DAYS, missing: str = "skip"
+) -> PipelineModel:
+    return feature_pipeline(weekend_days, missing).fit(clean)
 
 
 def feature_rows(model: PipelineModel, clean: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
@@ -128,9 +134,11 @@ def feature_rows(model: PipelineModel, clean: DataFrame, keep: Iterable[str] = (
     return model.transform(clean).select(*keep, "month", "features", LABEL_COLUMN)
 
 
-def feature_table(clean: DataFrame, weekend_days: Iterable[str] = DEFAULT_WEEKEND_DAYS) -> tuple[DataFrame, PipelineModel]:
+def feature_table(
+    clean: DataFrame, weekend_days: Iterable[str] = DEFAULT_WEEKEND_DAYS, missing: str = "skip"
+) -> tuple[DataFrame, PipelineModel]:
     """The model table ``month, features, trip_total`` and the pipeline fitted on ``clean``."""
-    model = fit_features(clean, weekend_days)
+    model = fit_features(clean, weekend_days, missing)
     return feature_rows(model, clean), model
 
 

@@ -44,8 +44,10 @@ def train_test_split(
 
 
 def linear_regression() -> LinearRegression:
-    """Ordinary least squares with an intercept and no regularisation."""
-    return LinearRegression(featuresCol="features", labelCol=LABEL_COLUMN, regParam=0.0, fitIntercept=True)
+    """Ordinary least squares with an intercept and no regularisation, solved to convergence."""
+    return LinearRegression(
+        featuresCol="features", labelCol=LABEL_COLUMN, regParam=0.0, fitIntercept=True, tol=1e-12, maxIter=1000
+    )
 
 
 def random_forest(seed: int = DEFAULT_SEED) -> RandomForestRegressor:

@@ -49,12 +49,25 @@ def with_version(clean: DataFrame) -> DataFrame:
     return clean.select(*CLEAN_COLUMNS, F.lit(None).cast("timestamp_ntz").alias(VERSION))
 
 
-def merge_revisions(target: DataFrame, source: DataFrame) -> DataFrame:
-    """Upsert ``source`` rows into ``target`` by trip id, newest version winning.
+def newer_revisions(target: DataFrame, source: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``source`` that are newer than the target's, and the months of the rows they replace.
 
-    Both sides are in the versioned clean layout. A source row replaces the
-    target row of its trip as a whole (its month follows the new start); a
-    trip without a newer version keeps its row; exact repeats collapse. One
-    shuffle on ``trip_id``; merging the same source twice changes nothing.
+    ``source`` has one row per trip. Only ids, months and versions of the target
+    are read, and only those of revised trips are kept.
     """
-    return latest_by_key(with_version(target).unionByName(with_version(source)))
+    old = target.select(KEY, "month", F.col(VERSION).alias("_old")).join(
+        source.select(KEY, F.col(VERSION).alias("_new")), KEY
+    )
+    stale = old.where(F.col("_old") >= F.col("_new"))
+    newer = source.join(stale.select(KEY), KEY, "left_anti")
+    return newer, old.join(stale.select(KEY), KEY, "left_anti").select("month").distinct()
+
+
+def merge_revisions(target: DataFrame, newer: DataFrame) -> DataFrame:
+    """Replace the target's rows of revised trips as a whole, or insert them.
+
+    Both sides are in the versioned clean layout. Rows of other trips pass
+    through without being sorted or packed; exact repeats of them stay.
+    """
+    kept = with_version(target).join(newer.select(KEY), KEY, "left_anti")
+    return kept.select(CLEAN_COLUMNS + [VERSION]).unionByName(with_version(newer))

@@ -30,7 +30,7 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw trips without the census tract columns."""
-    return cleaning.drop_columns(taxi_trips(spark, data_dir), CENSUS_TRACT_COLUMNS)
+    return taxi_trips(spark, data_dir).drop(*CENSUS_TRACT_COLUMNS)
 
 
 def time_range_filter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,16 +9,21 @@ regressors, score the test split once and export the predictions per model.
 from __future__ import annotations
 
 import logging
+import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators import features, models
+from tripflow.operators import features, models, reports
 from tripflow.plans.cleaning import clean_trips
 from tripflow.plans.etl import clean_table
 from tripflow.plans.sql_fragments import CLEAN_TRIPS_SQL, INTERACTION_FEATURES_SQL
 from tripflow.sources import storage
-from tripflow.sources.tables import taxi_trips
+from tripflow.plans.feed import feed_to_clean
+from tripflow.plans.reports_csv import save_peaks
+from tripflow.schema import CATEGORY_COLUMNS, LABEL_COLUMN
+from tripflow.sources.tables import taxi_trips, trip_feed_pages
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +45,83 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.as_arrays(table)
 
 
+def feature_table_keep_missing(spark: SparkSession, data_dir: str, missing: str = "keep") -> DataFrame:
+    """The feature table with trips that lack a payment type or company; their code is all zeros."""
+    table, _ = features.feature_table(clean_trips(spark, data_dir), missing=missing)
+    return features.as_arrays(table)
+
+
+def stored_feature_table(spark: SparkSession, table_path: str, months: list[str] | None = None) -> DataFrame:
+    """The feature table of a stored clean folder; with ``months``, only their folders are read."""
+    clean = storage.read_month_partitioned(spark, table_path)
+    table, _ = features.feature_table(clean if months is None else clean.where(F.col("month").isin(months)))
+    return features.as_arrays(table)
+
+
+def feature_table_on_stored_table(spark: SparkSession, data_dir: str, months: list[str] | None = None) -> DataFrame:
+    return stored_feature_table(spark, clean_table(spark, data_dir), months)
+
+
+def save_total_model(clean: DataFrame, path: str) -> None:
+    """Fit a trip's total by least squares on all clean trips and save it with its encodings and scaling.
+
+    The payment types and companies of the training rows are saved too: only
+    trips with these can be scored.
+    """
+    fitted = features.fit_features(clean)
+    rows = features.feature_rows(fitted, clean, keep=CATEGORY_COLUMNS)
+    model = PipelineModel([fitted, models.linear_regression().fit(rows)])
+    model.write().overwrite().save(os.path.join(path, "model"))
+    for column in CATEGORY_COLUMNS:
+        rows.select(column).distinct().write.mode("overwrite").parquet(os.path.join(path, column))
+
+
+def score_trips(trips: DataFrame, path: str) -> DataFrame:
+    """``trip_id, month, trip_total, prediction`` of clean trips by a saved model.
+
+    Trips need a positive duration and distance and known categories. Their own
+    total is not looked at, so it may be missing.
+    """
+    spark = trips.sparkSession
+    for column in CATEGORY_COLUMNS:
+        trips = trips.join(spark.read.parquet(os.path.join(path, column)), column, "left_semi")
+    # The feature stages drop rows without a positive total; a constant stands in for it.
+    unlabelled = trips.withColumn("_total", F.col(LABEL_COLUMN)).withColumn(LABEL_COLUMN, F.lit(1.0).cast("float"))
+    scored = PipelineModel.load(os.path.join(path, "model")).transform(unlabelled)
+    return scored.select("trip_id", "month", F.col("_total").alias(LABEL_COLUMN), "prediction")
+
+
+def score_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips of the feed scored by a model fitted on the stored trips, saved and loaded again."""
+    path = storage.workspace(spark, "total-model")
+    save_total_model(clean_trips(spark, data_dir), path)
+    return score_trips(feed_to_clean(trip_feed_pages(spark, data_dir)), path)
+
+
+def dashboard_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One run from the raw download to all that the dashboard shows.
+
+    Writes the clean table, the peak report and the monthly actual and predicted
+    revenue; returns all monthly figures and the revenue chart's rows.
+    """
+    table = clean_table(spark, data_dir)
+    clean = storage.read_month_partitioned(spark, table)
+    peaks_path, chart_path = (storage.workspace(spark, name) for name in ("peak-report", "revenue-report"))
+    save_peaks(clean, peaks_path)
+    scored = train_and_score_table(spark, table, storage.workspace(spark, "predictions"))
+    storage.write_csv_report(models.monthly_actual_vs_predicted(scored), chart_path)
+
+    base = reports.report_base(clean)
+    figures = reports.monthly_report(base, storage.read_csv_report(spark, peaks_path))
+    saved = storage.read_csv_report(spark, chart_path, storage.REVENUE_REPORT_SCHEMA)
+    shown = saved.where(F.col("model") == models.LINEAR).join(reports.valid_months(base, ordered=False), "month")
+    chart = shown.unpivot("month", [LABEL_COLUMN, "prediction"], "report", "value").select(
+        "month", "report", F.lit(None).cast("string").alias("label"), F.lit(None).cast("float").alias("latitude"),
+        F.lit(None).cast("float").alias("longitude"), "value",
+    )
+    return figures.unionByName(chart)
+
+
 def count_feature_rows(spark: SparkSession, table_path: str) -> DataFrame:
     """One row, ``feature_rows``: the size of the feature table built from a clean folder."""
     clean = storage.read_month_partitioned(spark, table_path)
@@ -83,8 +165,12 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_and_score_table(spark: SparkSession, table_path: str, export_path: str) -> DataFrame:
-    """The training job over the clean table at ``table_path``; predictions exported to ``export_path``."""
+    """The training job over the clean table at ``table_path``; predictions exported to ``export_path``.
+
+    The size of the feature table is printed, as the job's own report.
+    """
     clean = storage.read_month_partitioned(spark, table_path)
+    print(f"feature rows: {count_feature_rows(spark, table_path).first()['feature_rows']}")
     scored, _ = models.train_and_score(clean)
     # Score once: the export and every later use read the same materialised predictions.
     scored = scored.checkpoint(eager=True)

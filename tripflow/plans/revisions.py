@@ -2,87 +2,85 @@
 
 ``upsert_revisions`` rewrites only the months a batch of revisions touches:
 the months of the revised trips' new starts and the months that held their
-previous versions. The newest cleaned version of each revised trip is
-materialised once; the affected months are read (partition pruning), merged
-with it in one shuffle on ``trip_id`` and written as a staged copy in the
-shared checkpoint folder, so the final write reads the copy rather than the
-folders it replaces; the copy then replaces those months by dynamic partition
-overwrite. Every other month is left as it is.
+previous versions. Rows of other trips pass through an anti join; the new
+months are staged and then replace the old ones (see
+:func:`tripflow.sources.storage.replace_months`).
 """
 
 from __future__ import annotations
 
-import logging
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators import revisions
+from tripflow.operators import intervals, reports, revisions
 from tripflow.operators.cleaning import clean_trips
+from tripflow.plans.etl import run_etl
 from tripflow.plans.sql_fragments import clean_select
+from tripflow.schema import REVISION_SCHEMA
 from tripflow.sources import storage
-from tripflow.sources.tables import taxi_trips, trip_revisions
-
-log = logging.getLogger(__name__)
+from tripflow.sources.tables import table_path, taxi_trips, trip_revisions
 
 
-def affected_months(table: DataFrame, source: DataFrame) -> list[str]:
-    """Months a merge of ``source`` rewrites: new months of the revised trips and months of their old rows.
-
-    The semi join reads only ``trip_id`` and ``month`` of the table; Spark
-    broadcasts the revised ids when they are small and shuffles otherwise.
-    The result is a list of months, bounded by the calendar.
-    """
-    old = table.select("trip_id", "month").join(source.select("trip_id"), "trip_id", "left_semi")
-    months = old.select("month").union(source.select("month")).distinct().collect()
-    return sorted(r.month for r in months)
-
-
-def upsert_revisions(spark: SparkSession, table_path: str, revised: DataFrame) -> list[str]:
-    """Merge raw re-downloaded trip versions into the clean table at ``table_path``.
+def upsert_revisions(spark: SparkSession, trips_path: str, revised: DataFrame) -> list[str]:
+    """Merge raw re-downloaded trip versions into the clean table at ``trips_path``.
 
     The newest version of each trip replaces the table's row for it as a whole
-    (so a trip can move to another month) or is inserted; a version older than
-    the one stored changes nothing, so applying the same revisions twice, or
-    out of order, gives the same table. Returns the months rewritten.
-
-    The merged months are first written as a staged copy (with the list of
-    months to rewrite) under the session's checkpoint folder and only then
-    applied to the table, so a run that dies while replacing months can be
-    finished with :func:`apply_staged_merge` on the same staged copy.
+    (so a trip can move to another month) or is inserted; a version that is not
+    newer than the one stored changes nothing, so applying the same revisions
+    twice, or out of order, gives the same table. A merge that an earlier run left
+    unfinished is finished first. Returns the months rewritten, a list that the
+    calendar bounds.
     """
-    # The newest cleaned version per trip feeds three steps; materialise it once.
-    source = revisions.clean_revisions(revised).checkpoint(eager=True)
-    table = storage.read_month_partitioned(spark, table_path, versioned=True)
-    months = affected_months(table, source)
-    if not months:
-        return months
-    current = table.where(F.col("month").isin(months))
-    staged = storage.workspace(spark, "merge")
-    storage.write_month_partitioned(revisions.merge_revisions(current, source), os.path.join(staged, "rows"))
-    spark.createDataFrame([(m,) for m in months], "month string").coalesce(1).write.parquet(
-        os.path.join(staged, "months")
-    )
-    log.info("merge of %d months staged at %s", len(months), staged)
-    apply_staged_merge(spark, table_path, staged)
+    storage.finish_replacement(spark, trips_path)
+    table = storage.read_month_partitioned(spark, trips_path, versioned=True)
+    newest = revisions.clean_revisions(revised).checkpoint()
+    newer, old_months = revisions.newer_revisions(table, newest)
+    newer = newer.checkpoint()
+    months = sorted(row.month for row in old_months.union(newer.select("month")).distinct().collect())
+    if months:
+        current = table.where(F.col("month").isin(months))
+        storage.replace_months(spark, trips_path, revisions.merge_revisions(current, newer), months)
     return months
 
 
-def apply_staged_merge(spark: SparkSession, table_path: str, staged: str) -> list[str]:
-    """Replace the table's months by a staged merge; safe to repeat until it succeeds once.
+def compact_table(spark: SparkSession, trips_path: str) -> None:
+    """Rewrite every month of an append-mode table with few files and one row per trip.
 
-    Months with staged rows are replaced by dynamic partition overwrite; a
-    month whose every trip moved elsewhere has no staged rows, so its folder is
-    replaced by an empty file set.
+    Rows with equal trip ids are copies, whichever run wrote them. A run that stops
+    midway loses nothing: the new months are complete before any old one goes.
     """
-    months = sorted(r.month for r in spark.read.parquet(os.path.join(staged, "months")).collect())
-    rows = storage.read_month_partitioned(spark, os.path.join(staged, "rows"), versioned=True)
-    storage.write_month_partitioned(rows, table_path, mode=storage.OVERWRITE_PARTITIONS)
-    kept = {r.month for r in rows.select("month").distinct().collect()}
-    for month in sorted(set(months) - kept):
-        storage.clear_month(rows, table_path, month)
-    return months
+    storage.finish_replacement(spark, trips_path)
+    table = storage.read_month_partitioned(spark, trips_path, versioned=True)
+    months = sorted(row.month for row in table.select("month").distinct().collect())
+    if months:
+        storage.replace_months(spark, trips_path, table.dropDuplicates(["month", "trip_id"]), months)
+
+
+def table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table that two append runs filled, compacted and read back."""
+    target = storage.workspace(spark, "compaction")
+    for _ in range(2):
+        run_etl(spark, table_path(data_dir, "taxi_trips"), target, fmt="parquet")
+    compact_table(spark, target)
+    return storage.read_month_partitioned(spark, target)
+
+
+def refresh_report(spark: SparkSession, trips_path: str, report_path: str) -> None:
+    """Write every dashboard figure of the stored trips, replacing the saved report."""
+    clean = storage.read_month_partitioned(spark, trips_path)
+    events = intervals.net_starts_per_instant(intervals.interval_events(clean))
+    peaks = intervals.monthly_peak_net_starts(events, ordered=False)
+    reports.monthly_report(reports.report_base(clean), peaks).write.mode("overwrite").parquet(report_path)
+
+
+def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrections merged into the stored trips and the saved dashboard report renewed, read back."""
+    trips, report = keyed_clean_table(spark, data_dir), storage.workspace(spark, "report")
+    refresh_report(spark, trips, report)
+    corrections = spark.read.schema(REVISION_SCHEMA).parquet(table_path(data_dir, "trip_corrections"))
+    upsert_revisions(spark, trips, corrections)
+    refresh_report(spark, trips, report)
+    return spark.read.parquet(report)
 
 
 def keyed_clean_table(spark: SparkSession, data_dir: str) -> str:

@@ -72,6 +72,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "
     """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
@@ -86,23 +87,17 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's shared checkpoint folder, creating one only in local mode."""
+    """Return the session's shared checkpoint folder, creating one only in local mode.
+
+    ``spark.checkpoint.dir`` cannot change once a session runs, so a folder made
+    here is set on the Spark context.
+    """
     current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        master = spark.conf.get("spark.master", "")
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        current = tempfile.mkdtemp(prefix="tripflow-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    _set_context_checkpoint_dir(spark, current)
-    return current
-
-
-def _set_context_checkpoint_dir(spark: SparkSession, folder: str) -> None:
-    """Point ``DataFrame.checkpoint`` at ``folder`` on a classic session (remote sessions use the setting)."""
-    try:
-        context = spark.sparkContext
-    except Exception:
-        return
+    if current:
+        return current
+    context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        if not spark.conf.get("spark.master", "").startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tripflow-checkpoints-"))
+    return context.getCheckpointDir()

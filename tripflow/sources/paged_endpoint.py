@@ -30,6 +30,7 @@ Executors must be able to import ``tripflow`` (ship it with ``--py-files``).
 
 from __future__ import annotations
 
+import http.client
 import importlib
 import time
 import urllib.error
@@ -43,16 +44,22 @@ from pyspark.sql.types import StructType
 
 from tripflow.sources.feed import FETCH_SCHEMA
 
-RETRYABLE = {429, 500, 502, 503, 504}
+NO_REPLY = 0
+RETRYABLE = {NO_REPLY, 429, 500, 502, 503, 504}
 
 
 def http_fetch(url: str, timeout: float = 60.0) -> tuple[int, str]:
-    """GET ``url``; returns the status and the response text, error responses included."""
+    """GET ``url``; returns the status and the response text, error responses included.
+
+    A timeout or a dropped connection counts as :data:`NO_REPLY`, which is retried.
+    """
     try:
         with urllib.request.urlopen(url, timeout=timeout) as response:
             return response.status, response.read().decode("utf-8")
     except urllib.error.HTTPError as err:
         return err.code, err.read().decode("utf-8", errors="replace")
+    except (OSError, http.client.HTTPException) as err:
+        return NO_REPLY, str(err)
 
 
 def data_line_count(body: str) -> int:

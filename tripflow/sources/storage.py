@@ -9,6 +9,7 @@ re-run or a restart of the same batch idempotent.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -50,13 +51,102 @@ def write_month_partitioned(
     writer.parquet(path)
 
 
-def clear_month(like: DataFrame, path: str, month: str, partition_column: str = PARTITION_COLUMN) -> None:
-    """Replace one month folder of the table at ``path`` by an empty file with the table's columns.
+def clear_month(spark: SparkSession, path: str, month: str) -> None:
+    """Replace one month of the table at ``path`` by nothing.
 
-    Spark's overwrite of that single folder removes its old files at commit.
+    Spark's static partition overwrite does it, through a table definition that
+    exists only for this statement. It leaves an empty folder, which readers do
+    not take for a month.
     """
-    empty = like.sparkSession.createDataFrame([], like.drop(partition_column).schema)
-    empty.write.mode("overwrite").parquet(os.path.join(path, f"{partition_column}={month}"))
+    name = f"tripflow_{uuid.uuid4().hex}"
+    columns = VERSIONED_CLEAN_SCHEMA.fieldNames()
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in VERSIONED_CLEAN_SCHEMA.fields)
+    spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet PARTITIONED BY (month) LOCATION '{path}'")
+    try:
+        empty = ", ".join(f"NULL AS `{c}`" for c in columns if c != PARTITION_COLUMN)
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {name} PARTITION (month = '{month}') SELECT {empty} WHERE false"
+        )
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+MONTHS_SCHEMA = "month string"
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, in whatever store it lies."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found, files = _hadoop_path(spark, path)
+    return files.exists(found)
+
+
+def staging_folder(spark: SparkSession, table_path: str) -> str:
+    """The one place where new contents of a table's months wait, in the shared checkpoint folder."""
+    name = hashlib.md5(table_path.rstrip("/").encode()).hexdigest()
+    return os.path.join(ensure_checkpoint_dir(spark), "tripflow", f"staged-{name}")
+
+
+def replace_months(spark: SparkSession, table_path: str, rows: DataFrame, months: list[str]) -> None:
+    """Replace the given months of a table by ``rows``, which may be read from these very months.
+
+    The rows are staged first; the list of months, written last, says that they
+    are complete. A run that dies later is finished by :func:`finish_replacement`
+    at the next start. Each table has one staging place, so copies do not pile up.
+    Months without rows lose their files.
+    """
+    staged = staging_folder(spark, table_path)
+    rows.hint("rebalance", PARTITION_COLUMN).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(
+        os.path.join(staged, "rows")
+    )
+    _write_months(spark, staged, months)
+    finish_replacement(spark, table_path)
+
+
+def _write_months(spark: SparkSession, staged: str, months: list[str]) -> None:
+    listed = spark.createDataFrame([(m,) for m in months], MONTHS_SCHEMA).coalesce(1)
+    listed.write.mode("overwrite").parquet(os.path.join(staged, "months"))
+
+
+def finish_replacement(spark: SparkSession, table_path: str) -> list[str]:
+    """Apply staged months that an interrupted run left; safe to repeat. Returns the months replaced."""
+    staged = staging_folder(spark, table_path)
+    if not path_exists(spark, os.path.join(staged, "months", "_SUCCESS")):
+        return []
+    listed = spark.read.schema(MONTHS_SCHEMA).parquet(os.path.join(staged, "months")).collect()
+    months = sorted(row.month for row in listed)
+    if not months:
+        return []
+    rows = read_month_partitioned(spark, os.path.join(staged, "rows"), versioned=True)
+    write_month_partitioned(rows, table_path, mode=OVERWRITE_PARTITIONS)
+    kept = {row.month for row in rows.select(PARTITION_COLUMN).distinct().collect()}
+    for month in sorted(set(months) - kept):
+        clear_month(spark, table_path, month)
+    _write_months(spark, staged, [])
+    return months
+
+
+def publish_files(spark: SparkSession, staged: str, table_path: str) -> None:
+    """Move the Parquet files of a staged month-partitioned write into a table.
+
+    A file that was moved before is gone from the staged folder, so repeating an
+    interrupted call adds every file exactly once. Both paths must be in one store.
+    """
+    source, files = _hadoop_path(spark, staged)
+    prefix = source.toUri().getPath().rstrip("/") + "/"
+    found = files.listFiles(source, True)
+    while found.hasNext():
+        path = found.next().getPath()
+        inner = path.toUri().getPath().removeprefix(prefix)
+        if inner.endswith(".parquet"):
+            target, _ = _hadoop_path(spark, os.path.join(table_path, inner))
+            files.mkdirs(target.getParent())
+            if not files.rename(path, target):
+                raise OSError(f"cannot move {path} to {target}")
 
 
 def read_month_partitioned(spark: SparkSession, path: str, versioned: bool = False) -> DataFrame:
@@ -76,6 +166,16 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
+REVENUE_REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("model", T.StringType()),
+        T.StructField("month", T.StringType()),
+        T.StructField("trip_total", T.DoubleType()),
+        T.StructField("prediction", T.DoubleType()),
+    ]
+)
+
+
 def write_csv_report(df: DataFrame, path: str) -> None:
     """Save a per-month report as one headered CSV file, replacing what ``path`` held.
 
