@@ -275,3 +275,24 @@ WHERE p."column" = 'payment_type' AND p.label = r.payment_type
 FEATURE_ROW_COUNT_SQL = f"""
 SELECT count(*) AS feature_rows FROM ({_SCALED_ROWS_SQL}) WHERE NOT isnan(trip_total)
 """
+
+# As the feature table, but every label has a slot and a missing category is all zeros.
+FEATURE_TABLE_KEEP_MISSING_SQL = f"""
+WITH r AS (
+  SELECT * FROM ({INTERACTION_FEATURES_SQL}) WHERE trip_seconds > 0 AND trip_miles > 0 AND trip_total > 0
+),
+sd AS (SELECT {_DEVIATIONS} FROM r),
+idx AS ({STRING_INDEX_SQL}),
+sizes AS (SELECT "column", count(*) AS k FROM idx GROUP BY 1)
+SELECT r.month,
+       CAST(list_concat([{_SCALED_LIST}],
+              list_transform(range(pk.k), lambda i: CASE WHEN i = p.label_index THEN 1.0 ELSE 0.0 END),
+              list_transform(range(ck.k), lambda i: CASE WHEN i = c.label_index THEN 1.0 ELSE 0.0 END),
+              [CAST(r.hour_of_day AS DOUBLE), CAST(r.is_weekend AS DOUBLE)]) AS DOUBLE[]) AS features,
+       r.trip_total
+FROM r CROSS JOIN sd
+JOIN sizes pk ON pk."column" = 'payment_type' JOIN sizes ck ON ck."column" = 'company'
+LEFT JOIN idx p ON p."column" = 'payment_type' AND p.label = r.payment_type
+LEFT JOIN idx c ON c."column" = 'company' AND c.label = r.company
+WHERE CAST(r.trip_total AS VARCHAR) <> 'nan'
+"""

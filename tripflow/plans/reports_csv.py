@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripflow.operators import intervals, reports
 from tripflow.operators.cleaning import exclude_months
 from tripflow.plans.etl import clean_table
-from tripflow.plans.reports import monthly_peak_net_starts
+from tripflow.plans.reports import MONTHLY_REPORT_SQL, VALID_MONTHS_SQL, monthly_peak_net_starts
 from tripflow.plans.sql_fragments import MONTHLY_PEAK_NET_STARTS_SQL
 from tripflow.sources import storage
 
@@ -27,7 +27,8 @@ def one_month_report(spark: SparkSession, trips_path: str, peaks_path: str, mont
     clean = storage.read_month_partitioned(spark, trips_path)
     if month is None:
         month = exclude_months(clean).agg(F.min("month")).first()[0]
-    return reports.monthly_report(reports.report_base(clean.where(F.col("month") == month)), storage.read_csv_report(spark, peaks_path), month)
+    base = reports.report_base(clean.where(F.col("month") == month))
+    return reports.monthly_report(base, storage.read_csv_report(spark, peaks_path), month)
 
 
 def monthly_report_one_month(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
@@ -59,3 +60,7 @@ def summary_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 # DuckDB statements of the results above: the saved report equals the peak figures.
 SUMMARY_CSV_WRITE_SQL = MONTHLY_PEAK_NET_STARTS_SQL
 SUMMARY_CSV_SCAN_SQL = MONTHLY_PEAK_NET_STARTS_SQL
+
+MONTHLY_REPORT_ONE_MONTH_SQL = f"""
+SELECT * FROM ({MONTHLY_REPORT_SQL}) WHERE month = (SELECT min(month) FROM ({VALID_MONTHS_SQL}))
+"""

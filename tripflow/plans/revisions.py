@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tripflow.operators import intervals, reports, revisions
 from tripflow.operators.cleaning import clean_trips
 from tripflow.plans.etl import run_etl
-from tripflow.plans.sql_fragments import clean_select
+from tripflow.plans.reports import MONTHLY_REPORT_SQL
+from tripflow.plans.sql_fragments import CLEAN_TRIPS_SQL, clean_select
 from tripflow.schema import REVISION_SCHEMA
 from tripflow.sources import storage
 from tripflow.sources.tables import table_path, taxi_trips, trip_revisions
@@ -118,3 +119,10 @@ SELECT * FROM source
 UNION ALL
 SELECT * FROM target WHERE trip_id NOT IN (SELECT trip_id FROM source)
 """
+
+TABLE_COMPACTION_SQL = f"SELECT * FROM ({CLEAN_TRIPS_SQL}) QUALIFY row_number() OVER (PARTITION BY trip_id) = 1"
+
+# The dashboard's statement, over the merged trips instead of the raw download.
+REPORT_REFRESH_SQL = MONTHLY_REPORT_SQL.replace(
+    CLEAN_TRIPS_SQL, REVISION_UPSERT_SQL.replace("trip_revisions", "trip_corrections")
+)
