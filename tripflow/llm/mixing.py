@@ -40,9 +40,7 @@ def source_targets(sizes: DataFrame, weight=cycled_weight, max_copies: int = MAX
     which has one row per source.
     """
     everything = Window.partitionBy()
-    ranked = sizes.withColumn(
-        "weight", weight(F.row_number().over(Window.orderBy("source")))
-    ).withColumns(
+    ranked = sizes.withColumn("weight", weight(F.row_number().over(Window.orderBy("source")))).withColumns(
         {
             "total": F.sum("source_size").over(everything).cast("double"),
             "limit": F.col("source_size").cast("double") * max_copies,
@@ -73,7 +71,6 @@ def fit_counts(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
     if budget >= total:
         return counts.copy()
     taken = np.array([int(c) * budget // total for c in counts.tolist()], dtype=np.int64)
-    # Give back a little, so that the exact part has documents of many lengths to choose from.
     rest = budget - int(lengths @ taken)
     for i in np.argsort(-lengths, kind="stable").tolist():
         if rest <= EXACT_WORDS:
@@ -162,11 +159,13 @@ def mix_sources(
         "rank", F.row_number().over(Window.partitionBy(*key).orderBy("hash"))
     )
     last = ranked.where("rank = open").select(
-        F.col("source").alias("_source"), "size", F.col("bucket").alias("_last_bucket"), F.col("hash").alias("_last_hash")
+        F.col("source").alias("_source"), "size",
+        F.col("bucket").alias("_last_bucket"), F.col("hash").alias("_last_hash"),
     )
 
     bucket = F.pmod("_hash", F.lit(HASH_BUCKETS))
-    chosen = (bucket < F.col("_last_bucket")) | ((bucket == F.col("_last_bucket")) & (F.col("_hash") <= F.col("_last_hash")))
+    in_last_bucket = (bucket == F.col("_last_bucket")) & (F.col("_hash") <= F.col("_last_hash"))
+    chosen = (bucket < F.col("_last_bucket")) | in_last_bucket
     passes = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     return (
         sized.join(targets.withColumnRenamed("source", "_source"), "_source")

@@ -157,9 +157,7 @@ def pack_documents(
     pieces = spark.read.schema(PIECES_DDL).parquet(path)
     columns = PIECES.names[:6]
     leftovers = pieces.where("leftover").withColumn("_group", F.floor(F.col("part") / merged_parts))
-    merged = leftovers.groupBy("_group").applyInPandas(
-        lambda group: merge(group), PIECES_DDL.split(", part")[0]
-    )
+    merged = leftovers.groupBy("_group").applyInPandas(merge, PIECES_DDL.split(", part")[0])
     packed = pieces.where("not leftover").select(columns).unionByName(merged)
     return packed.withColumnRenamed("doc_id", id_column)
 

@@ -24,7 +24,8 @@ BOILERPLATE = (
 # A mark of punctuation that a line of prose holds somewhere.
 SENTENCE_MARK = r"[.,;:!?…。！？]"
 LONG_LINE = 120  # characters; a shorter line may be a heading
-# Two or more marks after one word, as in shouting and symbol spam; in prose they are rarer than one in so many characters.
+# Two or more marks after one word, as in shouting and symbol spam. Prose has at most one such run in
+# CHARACTERS_PER_RUN characters.
 RUN_OF_MARKS = r"(?:!{2,}|\?{2,}|[#*$%&]{2,})(?=\s|$)"
 CHARACTERS_PER_RUN = 30
 # So many repeated windows of a text are looked up one by one.

@@ -100,7 +100,7 @@ def _parts(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
 
 
 def sign_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """MinHash values (the low bytes of each) and the content key of every text with a word."""
+    """MinHash values (two bytes of each) and the content key of every text with a word."""
     random = np.random.default_rng(SEED)
     factors = random.integers(1 << 62, 1 << 63, BANDS * BAND_VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     shifts = random.integers(0, 1 << 63, BANDS * BAND_VALUES, dtype=np.uint64)
@@ -232,7 +232,8 @@ def near_duplicate_texts(
     ).checkpoint()
     content = ["content", "n_shingles"]
     groups = signed.groupBy(*content).agg(F.min("id").alias("first"), F.count("*").alias("copies")).checkpoint()
-    distinct = signed.join(groups.select(F.col("first").alias("id"), "copies"), "id").dropDuplicates(["id"]).checkpoint()
+    firsts = groups.select(F.col("first").alias("id"), "copies")
+    distinct = signed.join(firsts, "id").dropDuplicates(["id"]).checkpoint()
 
     bands = distinct.select(
         "id", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), _band)).alias("band", "bucket")

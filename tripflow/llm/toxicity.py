@@ -3,11 +3,12 @@
 Grades 0, 1, 2, ... are ordered. The model estimates, for each threshold k, the
 probability that a text's grade exceeds k, with one weight per stem shared by
 all thresholds and one cut point per threshold. A stem is a word's first letters,
-so inflected forms count together, and its feature is its share of the words. Such a model is an ordinary
-logistic regression on every example repeated once per threshold, so Spark's
-distributed solver fits it. The expected severity is the sum of the exceedance
-probabilities. An L1 penalty leaves few stems with a weight; scoring is then a
-column expression.
+so inflected forms count together, and its feature is its share of the words.
+
+Such a model is an ordinary logistic regression on every example repeated once
+per threshold, so Spark's distributed solver fits it. The expected severity is
+the sum of the exceedance probabilities. An L1 penalty leaves few stems with a
+weight; scoring is then a column expression.
 """
 
 from __future__ import annotations
@@ -112,7 +113,8 @@ def fit_severity(examples: DataFrame) -> SeverityModel:
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="stems", outputCol="counts")
     shares = F.udf(lambda v, n: Vectors.sparse(v.size, v.indices, v.values * 100 / max(n, 1)), VectorUDT())
     thresholds = counter.transform(examples).select(
-        shares("counts", F.size("stems")).alias("shares"), "grade", F.explode(F.sequence(F.lit(0), F.lit(highest - 1))).alias("k")
+        shares("counts", F.size("stems")).alias("shares"), "grade",
+        F.explode(F.sequence(F.lit(0), F.lit(highest - 1))).alias("k"),
     )
     steps = [F.when(F.col("k") >= i, 1.0).otherwise(0.0).alias(f"step{i}") for i in range(1, highest)]
     rows = thresholds.select("shares", *steps, (F.col("grade") > F.col("k")).cast("double").alias("label"))
