@@ -44,15 +44,15 @@ class WaveletMatrix:
         ids = ids.astype(np.uint16 if digits <= 16 else np.uint32)
         zeros, planes, ranks = [], [], []
         for digit in range(digits - 1, -1, -1):
-            ones = (ids >> digit & 1).astype(bool)
+            ones = (ids & ids.dtype.type(1 << digit)) != 0
             plane = np.packbits(ones)
             padded = np.pad(plane, (0, -len(plane) % (BLOCK_BITS // 8)))
             per_block = np.bitwise_count(padded).reshape(-1, BLOCK_BITS // 8).sum(axis=1, dtype=np.uint64)
-            low = ids[~ones]
+            low = ids.compress(~ones)
             zeros.append(len(low))
             planes.append(plane.tobytes())
             ranks.append((np.cumsum(per_block) - per_block).astype("<u4").tobytes())
-            ids = np.concatenate([low, ids[ones]])
+            ids = np.concatenate([low, ids.compress(ones)])
         return cls(len(ids), zeros, planes, ranks)
 
     def _ones(self, level: int, end: int) -> int:
@@ -118,10 +118,10 @@ class WaveletMatrix:
         """The whole sequence, by undoing the partitions from the last to the first."""
         ids = np.zeros(self.length, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for digit, (zeros, plane) in enumerate(zip(reversed(self.zeros), reversed(self.planes))):
-            ones = np.unpackbits(np.frombuffer(plane, np.uint8), count=self.length).astype(bool)
+            ones = np.unpackbits(np.frombuffer(plane, np.uint8), count=self.length).view(bool)
             before = np.empty_like(ids)
-            before[~ones] = ids[:zeros]
-            before[ones] = ids[zeros:] | ids.dtype.type(1 << digit)
+            before[np.flatnonzero(~ones)] = ids[:zeros]
+            before[np.flatnonzero(ones)] = ids[zeros:] | ids.dtype.type(1 << digit)
             ids = before
         return ids
 
