@@ -96,6 +96,28 @@ def test_lines_and_verdicts(spark):
     assert quality_rules.clean_lines(documents.limit(0)).count() == 0
 
 
+def failing(spark, lines):
+    rows = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    return [r.fails for r in rows.orderBy("i").select(quality_rules.line_fails(F.col("line")).alias("fails")).collect()]
+
+
+def test_quotations_and_long_lines_are_no_menus(spark):
+    prose = [
+        "Elle a dit « oui », « non », « peut-être », puis elle est partie sans attendre la réponse.",
+        "« Oui », « non », « peut-être ».",
+        "»Ja«, »nein«, »vielleicht«, sagte sie.",
+        "»Ja», »nej», »kanske», sade hon.",
+        "La col·lecció il·lustra la novel·la, i és excel·lent.",
+        "The long walk went on. " * 20 + "It led from the mill > the bridge > the church > the inn. " + "They slept well. " * 20,
+    ]
+    menus = [
+        "Home | News | Sport | Weather | Contact", "Accueil » Actualités » Sport » Football", "Home»News»Sport»Football",
+        "Home > News > Sport > Football", "Home · News · Sport · Football", "• Apples • Pears • Plums",
+    ]
+    assert failing(spark, prose) == [False] * len(prose)
+    assert failing(spark, menus) == [True] * len(menus)
+
+
 def insulted(choose, text):
     words = text.split(" ")
     for _ in range(max(2, len(words) // 30)):

@@ -14,8 +14,13 @@ from tripflow.llm import tables
 from tripflow.llm.expressions import SPACE, count_chars, let, share, with_columns_once, words
 
 SYMBOLS = "[#*$%&|<>]"
-# Menus, breadcrumbs and link bars: at least three separators in one line.
-NAVIGATION = r"(?:[|>»•·].*){3}"
+# Menus, breadcrumbs and link bars: at least three separators in one line, and mostly short labels between them.
+# A · between two l is a Catalan letter pair.
+SEPARATOR = r"[|»•]|>+|(?<![lL])·|·(?![lL])"
+LEAST_SEPARATORS = 3
+CHARACTERS_PER_LABEL = 30
+# « French », »German« and »Swedish» quotations, whose marks separate nothing.
+QUOTATION = r"«[^«»]*»|»[^«»]*«|(?<!\S)»(?=\S)[^«»]*»"
 # Phrases of consent banners, footers and calls to action.
 BOILERPLATE = (
     r"(?i)\b(?:accept (?:all )?cookies|we use cookies|privacy policy|terms of (?:use|service)|all rights reserved|"
@@ -32,10 +37,18 @@ CHARACTERS_PER_RUN = 30
 FEW_WINDOWS = 16
 
 
+def is_navigation(line: Column) -> Column:
+    """Whether a line is made up mostly of short labels between separators."""
+    separators = F.regexp_count(F.regexp_replace(line, QUOTATION, ""), F.lit(SEPARATOR))
+    return line.rlike("[|>»•·]") & let(
+        separators, lambda n: (n >= LEAST_SEPARATORS) & (n * CHARACTERS_PER_LABEL > F.char_length(line))
+    )
+
+
 def line_fails(line: Column) -> Column:
     """Whether a line is navigation, boilerplate, symbol spam or long and without any punctuation."""
     return (
-        line.rlike(NAVIGATION)
+        is_navigation(line)
         | line.rlike(BOILERPLATE)
         | (F.regexp_count(line, F.lit(RUN_OF_MARKS)) * CHARACTERS_PER_RUN > F.char_length(line))
         | ((F.char_length(line) >= LONG_LINE) & ~line.rlike(SENTENCE_MARK))
