@@ -118,6 +118,20 @@ def test_quotations_and_long_lines_are_no_menus(spark):
     assert failing(spark, menus) == [True] * len(menus)
 
 
+def test_prose_may_mention_boilerplate(spark):
+    article = (
+        "The council debated for an hour whether its new privacy policy and the terms of use were clear enough, "
+        "and a member said that nobody reads a page that only tells visitors to click here."
+    )
+    banners = [
+        "We use cookies here.", "Copyright 2020 Example Ltd. All rights reserved.",
+        "By using this site you agree to our privacy policy and terms of use.",
+    ]
+    assert failing(spark, [article, *banners]) == [False, True, True, True]
+    one_line = spark.createDataFrame([(1, f"{PROSE} {article}".replace("\n", " "))], "doc_id bigint, text string")
+    assert quality_rules.clean_lines(one_line).first().kept
+
+
 def insulted(choose, text):
     words = text.split(" ")
     for _ in range(max(2, len(words) // 30)):

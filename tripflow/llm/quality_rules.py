@@ -21,11 +21,13 @@ LEAST_SEPARATORS = 3
 CHARACTERS_PER_LABEL = 30
 # « French », »German« and »Swedish» quotations, whose marks separate nothing.
 QUOTATION = r"«[^«»]*»|»[^«»]*«|(?<!\S)»(?=\S)[^«»]*»"
-# Phrases of consent banners, footers and calls to action.
+# Phrases of consent banners, footers and calls to action. Prose may mention them, so they must make up
+# at least BOILERPLATE_SHARE of a line's characters.
 BOILERPLATE = (
     r"(?i)\b(?:accept (?:all )?cookies|we use cookies|privacy policy|terms of (?:use|service)|all rights reserved|"
     r"subscribe (?:now|to our)|sign up (?:now|for)|click here|enable javascript|skip to (?:main )?content)\b"
 )
+BOILERPLATE_SHARE = 0.2
 # A mark of punctuation that a line of prose holds somewhere.
 SENTENCE_MARK = r"[.,;:!?…。！？]"
 LONG_LINE = 120  # characters; a shorter line may be a heading
@@ -45,11 +47,17 @@ def is_navigation(line: Column) -> Column:
     )
 
 
+def is_boilerplate(line: Column) -> Column:
+    """Whether the phrases of banners and footers make up a large share of a line."""
+    rest = F.char_length(F.regexp_replace(line, BOILERPLATE, ""))
+    return line.rlike(BOILERPLATE) & (rest <= F.char_length(line) * (1 - BOILERPLATE_SHARE))
+
+
 def line_fails(line: Column) -> Column:
     """Whether a line is navigation, boilerplate, symbol spam or long and without any punctuation."""
     return (
         is_navigation(line)
-        | line.rlike(BOILERPLATE)
+        | is_boilerplate(line)
         | (F.regexp_count(line, F.lit(RUN_OF_MARKS)) * CHARACTERS_PER_RUN > F.char_length(line))
         | ((F.char_length(line) >= LONG_LINE) & ~line.rlike(SENTENCE_MARK))
     )
