@@ -142,7 +142,7 @@ def insulted(choose, text):
 def test_severity_of_unseen_texts(spark):
     documents, labels = labelled(spark, insulted)
     seen = labels.where("doc_id < 250")
-    model = toxicity.fit_severity(toxicity.grade_toxic(toxicity.labelled_stems(documents, seen)))
+    model = toxicity.fit_severity(toxicity.grade_toxic(toxicity.labelled_words(documents, seen)))
     assert len(model.cuts) == 2 and model.cuts[0] >= model.cuts[1]
     truth = labels.where("doc_id >= 250").withColumnRenamed("toxic", "is_toxic")
     scored = toxicity.score_severity(documents, model).join(truth, "doc_id").collect()
@@ -150,10 +150,23 @@ def test_severity_of_unseen_texts(spark):
     assert np.mean([r.severity for r in scored if r.is_toxic]) > 1 > 0.3 > np.mean([r.severity for r in scored if not r.is_toxic])
 
 
+def test_clean_words_that_begin_like_insults(spark):
+    def spoil(choose, text):
+        words = text.split(" ")
+        for _ in range(max(2, len(words) // 30)):
+            words.insert(choose.randrange(len(words)), choose.choice(["worthless", "disgusting", "disgusted"]))
+        return " ".join(words)
+
+    model = toxicity.fit_severity(toxicity.grade_toxic(toxicity.labelled_words(*labelled(spark, spoil))))
+    texts = ["The river walk is worth it, and worthwhile in winter.", "A boat in disguise.", "You worthless, disgusting boat."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert [r.toxic for r in toxicity.score_severity(rows, model).orderBy("doc_id").collect()] == [False, False, True]
+
+
 def test_severity_without_examples_or_words(spark):
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "?! " * 50_000)], "doc_id bigint, text string")
     none = spark.createDataFrame([], "doc_id bigint, toxic int")
-    model = toxicity.fit_severity(toxicity.grade_toxic(toxicity.labelled_stems(odd, none)))
+    model = toxicity.fit_severity(toxicity.grade_toxic(toxicity.labelled_words(odd, none)))
     assert [r.toxic for r in toxicity.score_severity(odd, model).collect()] == [False] * 3
     assert toxicity.score_severity(odd.limit(0), model).count() == 0
 

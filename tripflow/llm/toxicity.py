@@ -1,13 +1,14 @@
-"""Severity of toxic language by cumulative-link ordinal regression on word stems.
+"""Severity of toxic language by cumulative-link ordinal regression on words and their stems.
 
 Grades 0, 1, 2, ... are ordered. The model estimates, for each threshold k, the
-probability that a text's grade exceeds k, with one weight per stem shared by
-all thresholds and one cut point per threshold. A stem is a word's first letters,
-so inflected forms count together, and its feature is its share of the words.
+probability that a text's grade exceeds k, with one weight per term shared by
+all thresholds and one cut point per threshold. A term is a whole word, or the
+longest beginning that several forms of a toxic word share; other words with
+the same first letters stay apart. Its feature is its share of the words.
 
 Such a model is an ordinary logistic regression on every example repeated once
 per threshold, so Spark's distributed solver fits it. The expected severity is
-the sum of the exceedance probabilities. An L1 penalty leaves few stems with a
+the sum of the exceedance probabilities. An L1 penalty leaves few terms with a
 weight; scoring is then a column expression.
 """
 
@@ -26,94 +27,150 @@ from tripflow.llm.expressions import let, share, with_columns_once
 
 # Labelled texts used for a fit, at most; they are the first in the order of a hash of their id.
 TRAINING_ROWS = 20_000
-STEM_LETTERS = 5
-# A stem counts as evidence only if so many examples hold it.
+# A beginning of words has at least so many characters; longer words are cut.
+STEM_LETTERS, LONGEST = 5, 20
+WORD_END = "."
+# A term counts as evidence only if so many examples hold it.
 MIN_EXAMPLES = 3
 SOLVER = {"elasticNetParam": 1.0, "regParam": 0.0003, "maxIter": 100, "standardization": False}
-# Stems this many times as frequent in toxic examples as in others mark a toxic text.
+# Terms this many times as frequent in toxic examples as in others mark a toxic text.
 MARKER_LIFT = 5.0
 MAX_MARKERS = 1_000
 
 
-def stems(text: Column) -> Column:
-    """The first letters of every word of a text in lower case; none for a text without letters or NULL."""
+def marked_words(text: Column) -> Column:
+    """Every word of a text in lower case with an end mark; none for a text without letters or NULL.
+
+    With the mark, a whole word is a beginning like any other: ``worth.`` does not begin ``worthless.``.
+    """
     parts = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+")
-    return F.transform(F.filter(parts, lambda word: word != ""), lambda word: F.substring(word, 1, STEM_LETTERS))
+    return F.transform(
+        F.filter(parts, lambda word: word != ""), lambda word: F.substring(F.concat(word, F.lit(WORD_END)), 1, LONGEST)
+    )
+
+
+def stem(word: Column) -> Column:
+    return F.substring(word, 1, STEM_LETTERS)
+
+
+def term_values(words: Column, terms: dict[str, str] | dict[str, float]) -> Column:
+    """The value of the term that begins a word, for every word that has one, else NULL; empty if no word has."""
+    by_stem: dict[str, list[Column]] = {}
+    for term, value in terms.items():
+        by_stem.setdefault(term[:STEM_LETTERS], []).append(F.struct(F.lit(term).alias("term"), F.lit(value).alias("value")))
+    if not by_stem:
+        return F.array().cast("array<double>")
+    entries = F.create_map(*[x for key, group in by_stem.items() for x in (F.lit(key), F.array(*group))])
+
+    def value(word: Column) -> Column:
+        return F.get(F.filter(entries[stem(word)], lambda entry: word.startswith(entry["term"])), F.lit(0))["value"]
+
+    return let(
+        F.array_intersect(F.transform(words, stem), F.lit(list(by_stem))),
+        lambda found: F.transform(
+            F.when(F.size(found) > 0, words).otherwise(F.array().cast("array<string>")),
+            lambda word: F.when(F.array_contains(found, stem(word)), value(word)),
+        ),
+    )
+
+
+def weight_share(values: Column, n_words: Column) -> Column:
+    """Sum of the weights per 100 words."""
+    total = F.aggregate(values, F.lit(0.0), lambda acc, value: acc + F.coalesce(value, F.lit(0.0)))
+    return share(total * 100, n_words)
 
 
 @dataclass
 class SeverityModel:
-    """Shared stem weights, and a cut point per threshold in descending order of probability."""
+    """Shared term weights, and a cut point per threshold in descending order of probability."""
 
     weights: dict[str, float]
     cuts: list[float]
 
     def exceedance(self, text: Column) -> Column:
         """Array of the probabilities that the grade exceeds 0, 1, 2, ..."""
-        total = F.lit(0.0)
-        if self.weights:
-            known = F.lit(list(self.weights))
-            weight = F.create_map(*[F.lit(x) for pair in self.weights.items() for x in pair])
-            total = let(stems(text), lambda all_stems: let(
-                F.array_intersect(all_stems, known),
-                lambda found: F.when(F.size(found) == 0, 0.0).otherwise(
-                    F.aggregate(
-                        F.filter(all_stems, lambda stem: F.array_contains(found, stem)),
-                        F.lit(0.0),
-                        lambda acc, stem: acc + weight[stem],
-                    ) * 100 / F.size(all_stems)
-                ),
-            ))
+        total = let(marked_words(text), lambda words: let(
+            term_values(words, self.weights), lambda values: weight_share(values, F.size(words))
+        ))
         return let(total, lambda z: F.array(*[1 / (1 + F.exp(-(z + F.lit(cut)))) for cut in self.cuts]))
 
 
-def marker_stems(examples: DataFrame, positive: Column) -> list[str]:
-    """Stems that are far more frequent in positive examples than in others, the most frequent first."""
+def marker_terms(examples: DataFrame, positive: Column) -> list[str]:
+    """Terms that are far more frequent in positive examples than in others, the most frequent first.
+
+    A beginning stands for its words only if those apart from its most frequent
+    continuation are markers too. So ``worthless`` never makes ``worth`` one. No
+    term begins another.
+    """
     hit, miss = F.sum(positive.cast("int")), F.sum((~positive).cast("int"))
     sizes = examples.agg(F.coalesce(hit, F.lit(0)).alias("hit"), F.coalesce(miss, F.lit(0)).alias("miss")).first()
-    lift = (F.col("hit") / max(sizes["hit"], 1)) / ((F.col("miss") + 1) / max(sizes["miss"], 1))
-    markers = (
-        examples.select(positive.alias("positive"), F.explode(F.array_distinct("stems")).alias("stem"))
-        .groupBy("stem")
-        .agg(F.sum(F.col("positive").cast("int")).alias("hit"), F.sum((~F.col("positive")).cast("int")).alias("miss"))
-        .where((F.col("hit") >= MIN_EXAMPLES) & (lift >= MARKER_LIFT))
-        .orderBy(F.desc("hit"), "stem").limit(MAX_MARKERS)
+
+    def marks(hit, miss):
+        lift = (hit / max(sizes["hit"], 1)) / ((miss + 1) / max(sizes["miss"], 1))
+        return (hit >= MIN_EXAMPLES) & (lift >= MARKER_LIFT)
+
+    beginnings = F.flatten(F.transform(F.array_distinct("words"), lambda word: F.transform(
+        F.sequence(F.least(F.char_length(word), F.lit(STEM_LETTERS)), F.char_length(word)),
+        lambda length: F.substring(word, F.lit(1), length),
+    )))
+    forms = (
+        examples.select(
+            positive.alias("positive"), F.monotonically_increasing_id().alias("example"), F.explode(beginnings).alias("term")
+        )
+        .groupBy("example", "positive", "term").agg(F.count("*").alias("forms"))
     )
-    return [row["stem"] for row in markers.collect()]
+    is_hit = F.col("positive")
+    found = (
+        forms.groupBy("term")
+        .agg(
+            F.count_if(is_hit).alias("hit"), F.count_if(~is_hit).alias("miss"),
+            F.sum(F.when(is_hit, F.col("forms")).otherwise(0)).alias("hit_forms"),
+            F.sum(F.when(is_hit, 0).otherwise(F.col("forms"))).alias("miss_forms"),
+        )
+        .where(marks(F.col("hit"), F.col("miss")))
+        .orderBy(F.desc("hit"), "term").limit(MAX_MARKERS * LONGEST)
+    )
+    counts = {row["term"]: (row["hit_forms"], row["miss_forms"]) for row in found.collect()}
+    continued: dict[str, tuple[int, int]] = {}
+    for term, count in counts.items():
+        continued[term[:-1]] = max(count, continued.get(term[:-1], count))
+    kept = {
+        term for term, (hits, misses) in counts.items()
+        if term not in continued or marks(hits - continued[term][0], misses - continued[term][1])
+    }
+    return [t for t in counts if t in kept and not any(t[:n] in kept for n in range(STEM_LETTERS, len(t)))][:MAX_MARKERS]
 
 
 def grade_toxic(examples: DataFrame) -> DataFrame:
-    """Severity grades for examples (``stems``, ``toxic``) whose labels say only toxic (1) or not (0).
+    """Severity grades for examples (``words``, ``toxic``) whose labels say only toxic (1) or not (0).
 
     Grade 0 is not toxic. A toxic text gets grade 2 if a larger share of its words
     are markers than in the median toxic text, else 1.
     """
-    known = F.lit(marker_stems(examples, F.col("toxic") == 1) or [""])
-    held = let(
-        F.array_intersect("stems", known),
-        lambda found: F.filter("stems", lambda stem: F.array_contains(found, stem)),
-    )
-    counted = examples.withColumn("markers", share(F.size(held), F.size("stems"))).checkpoint()
+    markers = marker_terms(examples, F.col("toxic") == 1)
+    held = F.filter(term_values(F.col("words"), dict.fromkeys(markers, 1.0)), lambda value: value.isNotNull())
+    counted = examples.withColumn("markers", share(F.size(held), F.size("words"))).checkpoint()
     median = counted.where("toxic = 1").agg(F.median("markers")).first()[0] or 0.0
     return counted.withColumn("grade", F.col("toxic") * (1 + (F.col("markers") > median).cast("int"))).drop("markers")
 
 
 def fit_severity(examples: DataFrame) -> SeverityModel:
-    """Fit the model on examples with an array of ``stems`` and an integer ``grade`` from 0.
+    """Fit the model on examples with an array of ``words`` and an integer ``grade`` from 0.
 
-    Only marker stems of the graded texts are features. With fewer than two grades
+    Only marker terms of the graded texts are features. With fewer than two grades
     among the examples, every text gets the lowest severity, or the highest seen.
     """
     highest, n_grades = examples.agg(F.max("grade"), F.countDistinct("grade")).first()
     if n_grades < 2:
         return SeverityModel({}, [5.0] * highest if highest else [-5.0])
-    vocabulary = marker_stems(examples, F.col("grade") > 0)
+    vocabulary = marker_terms(examples, F.col("grade") > 0)
     if not vocabulary:
         return SeverityModel({}, [-5.0] * highest)
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="stems", outputCol="counts")
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="counts")
     shares = F.udf(lambda v, n: Vectors.sparse(v.size, v.indices, v.values * 100 / max(n, 1)), VectorUDT())
-    thresholds = counter.transform(examples).select(
-        shares("counts", F.size("stems")).alias("shares"), "grade",
+    terms = F.filter(term_values(F.col("words"), {term: term for term in vocabulary}), lambda term: term.isNotNull())
+    thresholds = counter.transform(examples.withColumn("terms", terms)).select(
+        shares("counts", F.size("words")).alias("shares"), "grade",
         F.explode(F.sequence(F.lit(0), F.lit(highest - 1))).alias("k"),
     )
     steps = [F.when(F.col("k") >= i, 1.0).otherwise(0.0).alias(f"step{i}") for i in range(1, highest)]
@@ -125,20 +182,20 @@ def fit_severity(examples: DataFrame) -> SeverityModel:
     cuts = [float(fitted.intercept)]
     for step in coefficients[len(vocabulary) :]:
         cuts.append(cuts[-1] + min(float(step), 0.0))  # a higher grade is never likelier than a lower one
-    return SeverityModel({stem: float(c) for stem, c in zip(vocabulary, coefficients) if c}, cuts)
+    return SeverityModel({term: float(c) for term, c in zip(vocabulary, coefficients) if c}, cuts)
 
 
-def labelled_stems(
+def labelled_words(
     documents: DataFrame, labels: DataFrame, text: str = "text", id_column: str = "doc_id",
     training_rows: int = TRAINING_ROWS,
 ) -> DataFrame:
-    """``stems`` and ``toxic`` of at most ``training_rows`` labelled documents; only their ids are sent to the scan."""
+    """``words`` and ``toxic`` of at most ``training_rows`` labelled documents; only their ids are sent to the scan."""
     sample = (
         labels.where(F.col("toxic").isin(0, 1)).select(F.col(id_column).alias("_id"), "toxic")
         .orderBy(F.xxhash64("_id"), "_id").limit(training_rows)
     )
     texts = documents.select(F.col(id_column).alias("_id"), F.col(text).alias("text"))
-    return texts.join(F.broadcast(sample), "_id").select(stems(F.col("text")).alias("stems"), "toxic")
+    return texts.join(F.broadcast(sample), "_id").select(marked_words(F.col("text")).alias("words"), "toxic")
 
 
 def score_severity(documents: DataFrame, model: SeverityModel, text: str = "text") -> DataFrame:
@@ -164,6 +221,6 @@ def score_severity(documents: DataFrame, model: SeverityModel, text: str = "text
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected severity of toxic language in every document."""
     documents = tables.read(spark, data_dir, "documents").select("doc_id", "text")
-    examples = labelled_stems(documents, tables.read(spark, data_dir, "labels")).checkpoint()
+    examples = labelled_words(documents, tables.read(spark, data_dir, "labels")).checkpoint()
     model = fit_severity(grade_toxic(examples))
     return score_severity(documents, model).select("doc_id", "severity", "grade", "toxic")
