@@ -163,6 +163,14 @@ def test_clean_words_that_begin_like_insults(spark):
     assert [r.toxic for r in toxicity.score_severity(rows, model).orderBy("doc_id").collect()] == [False, False, True]
 
 
+def test_abusive_passage_in_a_long_clean_text(spark):
+    model = toxicity.fit_severity(toxicity.grade_toxic(toxicity.labelled_words(*labelled(spark, insulted))))
+    clean = "The river and the garden are quiet in winter. " * 300
+    texts = [clean * 2, clean + "You blockhead and nitwits. " * 10 + clean, clean + "He said blockhead once. " + clean]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert [r.toxic for r in toxicity.score_severity(rows, model).orderBy("doc_id").collect()] == [False, True, False]
+
+
 def test_severity_without_examples_or_words(spark):
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "?! " * 50_000)], "doc_id bigint, text string")
     none = spark.createDataFrame([], "doc_id bigint, toxic int")

@@ -30,6 +30,8 @@ TRAINING_ROWS = 20_000
 # A beginning of words has at least so many characters; longer words are cut.
 STEM_LETTERS, LONGEST = 5, 20
 WORD_END = "."
+# Words judged together, so that a short abusive passage in a long text counts; windows overlap by half.
+WINDOW_WORDS = 200
 # A term counts as evidence only if so many examples hold it.
 MIN_EXAMPLES = 3
 SOLVER = {"elasticNetParam": 1.0, "regParam": 0.0003, "maxIter": 100, "standardization": False}
@@ -80,6 +82,17 @@ def weight_share(values: Column, n_words: Column) -> Column:
     return share(total * 100, n_words)
 
 
+def worst_share(values: Column, n_words: Column) -> Column:
+    """The largest :func:`weight_share` of the whole text and of its windows."""
+    last = F.greatest(F.size(values) - WINDOW_WORDS, F.lit(0)) + 1
+    starts = F.concat(F.sequence(F.lit(1), last, F.lit(WINDOW_WORDS // 2)), F.array(last))
+    windows = F.transform(
+        starts,
+        lambda start: weight_share(F.slice(values, start, WINDOW_WORDS), F.least(n_words, F.lit(WINDOW_WORDS))),
+    )
+    return F.greatest(weight_share(values, n_words), F.array_max(windows))
+
+
 @dataclass
 class SeverityModel:
     """Shared term weights, and a cut point per threshold in descending order of probability."""
@@ -90,7 +103,7 @@ class SeverityModel:
     def exceedance(self, text: Column) -> Column:
         """Array of the probabilities that the grade exceeds 0, 1, 2, ..."""
         total = let(marked_words(text), lambda words: let(
-            term_values(words, self.weights), lambda values: weight_share(values, F.size(words))
+            term_values(words, self.weights), lambda values: worst_share(values, F.size(words))
         ))
         return let(total, lambda z: F.array(*[1 / (1 + F.exp(-(z + F.lit(cut)))) for cut in self.cuts]))
 
@@ -202,7 +215,8 @@ def score_severity(documents: DataFrame, model: SeverityModel, text: str = "text
     """``documents`` with the expected ``severity``, the likeliest ``grade`` and whether the text is ``toxic``.
 
     ``grade`` counts the thresholds exceeded with a probability of at least
-    one half; ``toxic`` is a grade above 0. Whole texts are read. NULL and empty
+    one half; ``toxic`` is a grade above 0. Whole texts are read, and the worst
+    window of ``WINDOW_WORDS`` words counts if it is worse than the whole. NULL and empty
     texts hold no words and get the severity of a text without evidence. Every
     row stays; columns of these names are replaced.
     """
