@@ -83,7 +83,7 @@ def duckdb_views(folder: str):
     import duckdb
 
     con = duckdb.connect()
-    for name in ("taxi_trips", "trip_revisions", "trip_feed_pages", "trip_feed_overrun", "trip_corrections"):
+    for name in ("taxi_trips", "trip_revisions", "trip_feed_pages", "trip_feed_overrun", "trip_corrections", "fleet_trips"):
         path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

@@ -2,14 +2,17 @@
 
 import csv
 import math
+import os
 import re
 from datetime import datetime
 
 import pytest
 
+from tests.conftest import row_bag
 from tripflow.plans.feed import LINE_KEYS, feed_download
 from tripflow.schema import RAW_SCHEMA
 from tripflow.sources import csv_lines
+from tripflow.sources.tables import read_raw_trips
 
 INT = re.compile(r"[0-9]+")
 FLOAT = re.compile(r"-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)")
@@ -118,3 +121,21 @@ def test_a_quote_inside_a_field_does_not_open_one(spark):
 def test_each_line_is_split_once(lines):
     plan = csv_lines.csv_malformed_rows(lines, LINE_KEYS)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_csv") == 1
+
+
+def test_files_and_feed_lines_follow_the_same_rules(spark, scratch):
+    """Made-up values that a looser reader would accept in one place and not in the other."""
+    values = ["-5", "+5", "5", "1,200", "Infinity", "NaN", "1e3", " 7", "", "2024-01-05T06:45:00.000", "01/05/2024 06:45:00 AM", "2024-01-05", 'a "b"']
+    lines = []
+    for value in values:
+        quoted = '"' + value.replace('"', '""') + '"' if set(value) & set(',"') else value
+        lines.append(",".join([quoted] * len(RAW_SCHEMA.fields)))
+    lines += ["short,row", ",".join(["5"] * 24)]
+    path = os.path.join(scratch, "trips.csv")
+    with open(path, "w") as file:
+        file.write("\n".join([",".join(RAW_SCHEMA.fieldNames()), *lines]) + "\n")
+    from_file = read_raw_trips(spark, path, "csv")
+    keyed = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    from_feed = csv_lines.csv_scan(keyed, ["i"]).drop("i")
+    assert from_file.schema == from_feed.schema
+    assert row_bag(from_file.collect()) == row_bag(from_feed.collect())

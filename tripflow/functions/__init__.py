@@ -6,6 +6,7 @@ from tripflow.functions.calendar import (
     hour_of_day,
     month_key,
     month_label,
+    seconds_between,
     timestamp_literal,
     weekday_name,
     weekend_flag,
@@ -32,6 +33,7 @@ __all__ = [
     "month_label",
     "point_latitude",
     "point_longitude",
+    "seconds_between",
     "speed_mph",
     "timestamp_literal",
     "weekday_name",

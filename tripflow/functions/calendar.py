@@ -79,3 +79,11 @@ def weekend_flag(ts: str | Column, weekend_days: Iterable[str] = DEFAULT_WEEKEND
 def month_label(month: str | Column) -> Column:
     """Display label of a ``yyyy-MM`` key, e.g. ``2024-01`` -> ``Jan 2024``."""
     return F.date_format(F.to_date(_col(month), "yyyy-MM"), "MMM yyyy")
+
+
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Seconds from one timestamp to another as a double; the session's time zone plays no part."""
+    start, end = (F.col(c) if isinstance(c, str) else c for c in (start, end))
+    span = end - start
+    parts = {"DAY": 86400, "HOUR": 3600, "MINUTE": 60, "SECOND": 1}
+    return sum((F.extract(F.lit(part), span).cast("double") * seconds for part, seconds in parts.items()), F.lit(0.0))

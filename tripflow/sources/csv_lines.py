@@ -44,6 +44,11 @@ def typed_value(text: Column, data_type: T.DataType) -> Column:
     return F.when(text.rlike(VALUE_FORMS[kind]), text.try_cast(data_type))
 
 
+def typed_columns(prefix: str = "") -> list[Column]:
+    """The raw trip columns from columns or fields of the same names that hold their texts."""
+    return [typed_value(F.col(f"{prefix}`{f.name}`"), f.dataType).alias(f.name) for f in RAW_SCHEMA.fields]
+
+
 def split_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """``lines`` with the 23 fields of each as a struct ``_t`` of texts; an empty field is NULL.
 
@@ -58,8 +63,7 @@ def csv_scan(lines: DataFrame, keys: list[str], line: str = "line") -> DataFrame
     Fields are bound by position: missing trailing fields are NULL, extra fields
     are dropped, and a field that does not parse is NULL while the row stays.
     """
-    values = [typed_value(F.col(f"_t.`{f.name}`"), f.dataType).alias(f.name) for f in RAW_SCHEMA.fields]
-    return split_lines(lines, line).select(*keys, *values)
+    return split_lines(lines, line).select(*keys, *typed_columns("_t."))
 
 
 def csv_malformed_rows(lines: DataFrame, keys: list[str], line: str = "line") -> DataFrame:

@@ -11,19 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.schema import RAW_SCHEMA, REVISION_SCHEMA
+from tripflow.sources import csv_lines
 
-# Timestamps in the raw CSV export look like 2024-01-05T06:45:00.000.
-CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
-
-# CSV options of the raw export: RFC 4180 quoting (a quote inside a quoted
-# field is doubled), empty field = NULL, malformed fields become NULL.
-CSV_OPTIONS = {
-    "header": "true",
-    "mode": "PERMISSIVE",
-    "escape": '"',
-    "timestampNTZFormat": CSV_TIMESTAMP_FORMAT,
-    "enforceSchema": "true",
-}
+# CSV options of the raw export: RFC 4180 quoting (a quote inside a quoted field is doubled), empty field = NULL.
+CSV_OPTIONS = {"header": "true", "mode": "PERMISSIVE", "escape": '"', "enforceSchema": "true"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -37,14 +28,14 @@ def read_raw_trips(
     """Raw trips from Parquet or from headered CSV, bound to the 23-column schema.
 
     CSV fields are bound by position whatever the header says; a field that
-    does not parse as its column's type becomes NULL and the row is kept.
-    ``csv_options`` override :data:`CSV_OPTIONS` (``mode``, ``timestampNTZFormat``,
-    ``enforceSchema``, ...).
+    does not parse as its column's type becomes NULL and the row is kept. What
+    parses is what also parses in a line of the paged feed. ``csv_options``
+    override :data:`CSV_OPTIONS` (``mode``, ``sep``, ...).
     """
-    reader = spark.read.schema(RAW_SCHEMA)
     if fmt == "csv":
-        return reader.options(**{**CSV_OPTIONS, **(csv_options or {})}).csv(path)
-    return reader.format(fmt).load(path)
+        texts = spark.read.schema(csv_lines.RAW_TEXT_DDL).options(**{**CSV_OPTIONS, **(csv_options or {})}).csv(path)
+        return texts.select(csv_lines.typed_columns())
+    return spark.read.schema(RAW_SCHEMA).format(fmt).load(path)
 
 
 def taxi_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +48,11 @@ def trip_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "trip_feed_pages"))
+
+
+def fleet_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_raw_trips(spark, table_path(data_dir, "fleet_trips"))
+
+
+def trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(REVISION_SCHEMA).parquet(table_path(data_dir, "trip_corrections"))
