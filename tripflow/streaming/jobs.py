@@ -43,7 +43,7 @@ def read_landing(
     return reader.parquet(folder)
 
 
-def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start_stream(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -71,7 +71,7 @@ def feed_ingest(fetches: DataFrame, target: str, checkpoint: str, available_now:
     def ingest(batch: DataFrame, batch_id: int) -> None:
         ingest_pages(batch, batch_id, target, waiting_room)
 
-    return _start(fetches.writeStream.foreachBatch(ingest), checkpoint, available_now)
+    return start_stream(fetches.writeStream.foreachBatch(ingest), checkpoint, available_now)
 
 
 def ingest_pages(batch: DataFrame, batch_id: int, target: str, waiting_room: str) -> None:
@@ -113,7 +113,7 @@ def revision_upsert(
     def merge_batch(batch: DataFrame, _batch_id: int) -> None:
         upsert_revisions(batch.sparkSession, table_path, batch)
 
-    return _start(revisions.writeStream.foreachBatch(merge_batch), checkpoint, available_now)
+    return start_stream(revisions.writeStream.foreachBatch(merge_batch), checkpoint, available_now)
 
 
 def monthly_revenue(trips: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -133,5 +133,5 @@ def monthly_revenue(trips: DataFrame, target: str, checkpoint: str, available_no
         batch.write.mode("overwrite").parquet(target)
 
     writer = revenue.writeStream.outputMode("complete").foreachBatch(publish)
-    return _start(writer, checkpoint, available_now)
+    return start_stream(writer, checkpoint, available_now)
 
