@@ -143,3 +143,21 @@ def test_compaction_leaves_one_row_per_trip_in_few_files(spark, scratch):
     assert all(sum(f.endswith(".parquet") for f in os.listdir(os.path.join(path, d))) == 1 for d in folders)
     compact_table(spark, path)
     assert row_bag(storage.read_month_partitioned(spark, path).collect()) == once
+
+
+def test_compaction_after_a_merge_and_an_append_keeps_the_newest_version(spark, scratch):
+    """A correction moved a trip from December to February; a later append run brings its old row back."""
+    path = os.path.join(scratch, "t")
+    keyed_table(spark, path)
+    upsert_revisions(
+        spark, path, spark.createDataFrame([revision("g11", datetime(2024, 7, 1), datetime(2024, 2, 3, 10), 9.0)], REVISION_SCHEMA)
+    )
+    merged = row_bag(storage.read_month_partitioned(spark, path, versioned=True).collect())
+    again = clean_trips(golden_trips(spark)).where("trip_id = 'g11'")
+    storage.write_month_partitioned(again, path)
+    assert storage.read_month_partitioned(spark, path).where("trip_id = 'g11'").count() == 2
+    before = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("month=")}
+    assert compact_table(spark, path) == ["2024-02", "2024-12"]
+    assert row_bag(storage.read_month_partitioned(spark, path, versioned=True).collect()) == merged
+    changed = {d for d, files in before.items() if sorted(os.listdir(os.path.join(path, d))) != files}
+    assert len(before) > 2 and changed == {"month=2024-02", "month=2024-12"}

@@ -123,6 +123,11 @@ def feature_pipeline(weekend_days: Iterable[str] = DEFAULT_WEEKEND_DAYS, missing
     )
 
 
+def usable_trips(clean: DataFrame) -> DataFrame:
+    """The trips that become rows of the feature table; nothing needs to be fitted to know them."""
+    return positive_trips(clean).na.drop(subset=[*CATEGORY_COLUMNS, LABEL_COLUMN])
+
+
 def fit_features(
     clean: DataFrame, weekend_days: Iterable[str] = DEFAULT_WEEKEND_DAYS, missing: str = "skip"
 ) -> PipelineModel:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow import functions as tf
@@ -113,90 +113,63 @@ def month_labels(months: DataFrame) -> DataFrame:
     return months.select("month", tf.month_label("month").alias("month_label"))
 
 
-def monthly_report(
-    base: DataFrame,
-    peaks: DataFrame,
-    month: str | None = None,
-    unknown: str = "Unknown",
-) -> DataFrame:
-    """Every dashboard figure of every month as ``month, report, label, latitude, longitude, value``.
+POINT = ["pickup_centroid_latitude", "pickup_centroid_longitude"]
+CELL_KEYS = ["weekday", "hour", "payment_type"]
+FIGURE_KEYS = ["report", "label", "latitude", "longitude"]
 
-    All six figures come from ONE aggregate over one scan of the report base:
-    a grouping-sets aggregate (Expand and partial aggregation in the same
-    stage, one shuffle of partial rows) instead of six scans and shuffles.
-
-    * ``grouping_id`` tells the sets apart, because the hotspot set has real
-      NULL keys;
-    * the per-month ``peaks`` (one row per month) enter as extra rows before
-      the aggregate; ``n`` counts trip rows only, so a group without trips -
-      a peak row's NULL keys, or a month without trips - is dropped, and the
-      month set gives each month with trips its peak, or 0;
-    * unknown payments are removed from the payment set only, after aggregating.
+
+def report_cells(base: DataFrame) -> DataFrame:
+    """Counts and fare sums from which every dashboard figure follows, without the trips.
+
+    Trips are counted per month by weekday, hour and payment type, and once more by
+    exact pickup centroid (``is_hotspot``). Both come from one scan and one
+    shuffle of partial sums. Their number is bounded by the calendar and the map.
     """
-    lat, lon = "pickup_centroid_latitude", "pickup_centroid_longitude"
-    keys = ["weekday", "hour", "day_period", "payment_type", lat, lon]
-    trips = _one_month(base, month).select(
-        "month", *keys, "fare", F.lit(None).cast("bigint").alias("peak"), F.lit(1).alias("is_trip")
-    )
-    saved = peaks if month is None else peaks.where(F.col("month") == month)
-    peak_rows = saved.select(
-        "month",
-        *[F.lit(None).cast(trips.schema[k].dataType).alias(k) for k in keys],
-        F.lit(None).cast(trips.schema["fare"].dataType).alias("fare"),
-        F.col("simultaneous_trips").cast("bigint").alias("peak"),
-        F.lit(0).alias("is_trip"),
-    )
-    sets = [("month", k) for k in keys[:4]] + [("month", lat, lon), ("month",)]
-    agg = (
-        trips.unionByName(peak_rows)
-        .groupingSets(sets, "month", *keys)
-        .agg(
-            F.grouping_id("month", *keys).alias("gid"),
-            F.sum("is_trip").alias("n"),
-            F.avg("fare").alias("avg_fare"),
-            F.sum(F.col("fare").cast("double")).alias("revenue"),
-            F.max("peak").alias("peak"),
-        )
-        .where(F.col("n") > 0)
+    sets = [["month", *CELL_KEYS], ["month", *POINT]]
+    return base.groupingSets(sets, "month", *CELL_KEYS, *POINT).agg(
+        (F.grouping("hour") == 1).alias("is_hotspot"),
+        F.count(F.lit(1)).alias("n"), F.count("fare").alias("n_fares"), F.sum(F.col("fare").cast("double")).alias("revenue"),
     )
 
-    # grouping_id sets one bit per key NOT in the set; the last key is bit 0 and
-    # month, in every set, is never set.
-    def gid_of(*present: str) -> int:
-        return sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in present)
-
-    weekday_gid, hour_gid, period_gid, payment_gid = (gid_of(k) for k in keys[:4])
-    hotspot_gid, month_gid = gid_of(lat, lon), gid_of()
-    gid = F.col("gid")
-    null_str = F.lit(None).cast("string")
-    null_float = F.lit(None).cast("float")
-    report = (
-        F.when(gid == weekday_gid, "weekday")
-        .when(gid == hour_gid, "hour")
-        .when(gid == period_gid, "fare")
-        .when(gid == payment_gid, "payment")
-        .when(gid == hotspot_gid, "hotspot")
-        .otherwise("peak")
+
+def report_from_cells(cells: DataFrame, peaks: DataFrame, unknown: str = "Unknown") -> DataFrame:
+    """Every dashboard figure of every month as ``month, report, label, latitude, longitude, value``.
+
+    ``cells`` come from :func:`report_cells`; a centroid may be missing and is then a
+    group of its own. The peak figure is each month's saved peak, or 0. Trips of an
+    unknown payment type only lack a payment figure.
+    """
+    none, no_point = F.lit(None).cast("string"), F.lit(None).cast("float")
+
+    def figure(report: str, label: Column, latitude: Column = no_point, longitude: Column = no_point) -> Column:
+        point = [latitude.alias("latitude"), longitude.alias("longitude")]
+        return F.struct(F.lit(report).alias("report"), label.cast("string").alias("label"), *point)
+
+    served = F.array(
+        figure("weekday", F.col("weekday")), figure("hour", F.col("hour")), figure("fare", tf.day_period("hour")),
+        figure("payment", F.col("payment_type")), figure("peak", none),
     )
-    label = (
-        F.when(gid == weekday_gid, F.col("weekday"))
-        .when(gid == hour_gid, F.col("hour").cast("string"))
-        .when(gid == period_gid, F.col("day_period"))
-        .when(gid == payment_gid, F.col("payment_type"))
-        .otherwise(null_str)
+    hotspot = F.array(figure("hotspot", none, *map(F.col, POINT)))
+    figures = cells.select("month", F.inline(F.when(F.col("is_hotspot"), hotspot).otherwise(served)), "n", "n_fares", "revenue")
+    # Peaks enter as rows without trips, which give no figure of their own.
+    saved = peaks.select("month", F.lit("peak").alias("report"), F.col("simultaneous_trips").cast("double").alias("peak"))
+    sums = (
+        figures.unionByName(saved, allowMissingColumns=True).groupBy("month", *FIGURE_KEYS)
+        .agg(*[F.sum(c).alias(c) for c in ("n", "n_fares", "revenue")], F.max("peak").alias("peak"))
+        .where(F.col("n") > 0)
     )
+    known = sums.where((F.col("report") != "payment") | (F.col("label") != unknown))
     value = (
-        F.when(gid == period_gid, F.col("avg_fare"))
-        .when(gid == payment_gid, F.col("revenue"))
-        .when(gid == month_gid, F.coalesce(F.col("peak"), F.lit(0)).cast("double"))
+        F.when(F.col("report") == "fare", F.try_divide("revenue", "n_fares"))
+        .when(F.col("report") == "payment", F.col("revenue"))
+        .when(F.col("report") == "peak", F.coalesce("peak", F.lit(0.0)))
         .otherwise(F.col("n").cast("double"))
     )
-    is_hotspot = gid == hotspot_gid
-    return agg.where((gid != payment_gid) | (F.col("payment_type") != unknown)).select(
-        "month",
-        report.alias("report"),
-        label.alias("label"),
-        F.when(is_hotspot, F.col(lat)).otherwise(null_float).alias("latitude"),
-        F.when(is_hotspot, F.col(lon)).otherwise(null_float).alias("longitude"),
-        value.alias("value"),
-    )
+    return known.select("month", *FIGURE_KEYS, value.alias("value"))
+
+
+def monthly_report(
+    base: DataFrame, peaks: DataFrame, month: str | None = None, unknown: str = "Unknown"
+) -> DataFrame:
+    """The figures of :func:`report_from_cells` for a report base, of all months or of one."""
+    return report_from_cells(report_cells(_one_month(base, month)), peaks, unknown)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.operators.cleaning import clean_trips
-from tripflow.schema import CLEAN_COLUMNS
+from tripflow.schema import CLEAN_COLUMNS, LABEL_COLUMN, RAW_COLUMNS
 
 KEY = "trip_id"
 VERSION = "retrieved_at"
@@ -71,3 +71,23 @@ def merge_revisions(target: DataFrame, newer: DataFrame) -> DataFrame:
     """
     kept = with_version(target).join(newer.select(KEY), KEY, "left_anti")
     return kept.select(CLEAN_COLUMNS + [VERSION]).unionByName(with_version(newer))
+
+
+def revision_changes(trips: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Per revised trip: ``trip_id, retrieved_at, is_new, changed_columns, total_change``.
+
+    The newest version is compared with the raw row in ``trips``, whose copies count
+    once. NULL equals NULL and NaN equals NaN. ``total_change`` is NULL where a total
+    is missing. Only rows of revised trips are brought together.
+    """
+    newest = latest_revisions(revisions)
+    others = [c for c in RAW_COLUMNS if c != KEY]
+    old = trips.join(newest.select(KEY), KEY, "left_semi").dropDuplicates([KEY]).select(KEY, F.struct(*others).alias("old"))
+    changed = F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in others])
+    is_new = F.col("old").isNull()
+    totals = [F.nanvl(F.col(c), F.lit(None).cast("float")).cast("double") for c in (LABEL_COLUMN, f"old.{LABEL_COLUMN}")]
+    return newest.join(old, KEY, "left").select(
+        KEY, VERSION, is_new.alias("is_new"),
+        F.when(is_new, F.array().cast("array<string>")).otherwise(F.array_compact(changed)).alias("changed_columns"),
+        (totals[0] - totals[1]).alias("total_change"),
+    )

@@ -8,7 +8,6 @@ regressors, score the test split once and export the predictions per model.
 
 from __future__ import annotations
 
-import logging
 import os
 
 from pyspark.ml import PipelineModel
@@ -25,9 +24,6 @@ from tripflow.plans.reports_csv import save_peaks
 from tripflow.schema import CATEGORY_COLUMNS, LABEL_COLUMN
 from tripflow.sources.tables import taxi_trips, trip_feed_pages
 
-log = logging.getLogger(__name__)
-
-
 def string_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.string_index(clean_trips(spark, data_dir))
 
@@ -125,8 +121,7 @@ def dashboard_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_feature_rows(spark: SparkSession, table_path: str) -> DataFrame:
     """One row, ``feature_rows``: the size of the feature table built from a clean folder."""
     clean = storage.read_month_partitioned(spark, table_path)
-    table, _ = features.feature_table(clean)
-    return table.agg(F.count(F.lit(1)).alias("feature_rows"))
+    return features.usable_trips(clean).agg(F.count(F.lit(1)).alias("feature_rows"))
 
 
 def feature_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +169,6 @@ def train_and_score_table(spark: SparkSession, table_path: str, export_path: str
     scored, _ = models.train_and_score(clean)
     # Score once: the export and every later use read the same materialised predictions.
     scored = scored.checkpoint(eager=True)
-    log.info("scored %d test rows per model", scored.where(F.col("model") == models.LINEAR).count())
     storage.write_predictions(scored, export_path)
     return scored
 

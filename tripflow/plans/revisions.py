@@ -9,6 +9,8 @@ months are staged and then replace the old ones (see
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,19 @@ from tripflow.operators.cleaning import clean_trips
 from tripflow.plans.etl import run_etl
 from tripflow.plans.reports import MONTHLY_REPORT_SQL
 from tripflow.plans.sql_fragments import CLEAN_TRIPS_SQL, clean_select
-from tripflow.schema import REVISION_SCHEMA
+from tripflow.schema import RAW_COLUMNS
 from tripflow.sources import storage
-from tripflow.sources.tables import table_path, taxi_trips, trip_revisions
+from tripflow.sources.tables import table_path, taxi_trips, trip_corrections, trip_revisions
+
+
+# What is stored of each month for the dashboard, by folder.
+PART_SCHEMAS = {
+    "cells": (
+        "weekday string, hour int, payment_type string, pickup_centroid_latitude float, pickup_centroid_longitude float, "
+        "is_hotspot boolean, n bigint, n_fares bigint, revenue double, month string"
+    ),
+    "instants": "event_time timestamp_ntz, net_count bigint, month string",
+}
 
 
 def upsert_revisions(spark: SparkSession, trips_path: str, revised: DataFrame) -> list[str]:
@@ -44,17 +56,25 @@ def upsert_revisions(spark: SparkSession, trips_path: str, revised: DataFrame) -
     return months
 
 
-def compact_table(spark: SparkSession, trips_path: str) -> None:
-    """Rewrite every month of an append-mode table with few files and one row per trip.
+def compact_table(spark: SparkSession, trips_path: str) -> list[str]:
+    """Leave few files per month and one row per trip: its newest version, in the month of that version.
 
-    Rows with equal trip ids are copies, whichever run wrote them. A run that stops
-    midway loses nothing: the new months are complete before any old one goes.
+    Append runs add copies, and after a merge they bring back versions that the
+    merge had replaced, maybe in another month. Ids and months alone tell which
+    months hold such rows; only these and months in many small files are
+    rewritten. Returns them. A run that stops midway loses nothing: the
+    new months are complete before any old one goes.
     """
     storage.finish_replacement(spark, trips_path)
     table = storage.read_month_partitioned(spark, trips_path, versioned=True)
-    months = sorted(row.month for row in table.select("month").distinct().collect())
+    rows = F.count("*").alias("rows")
+    repeated = table.groupBy("trip_id").agg(rows, F.collect_set("month").alias("months")).where("rows > 1")
+    wanted = repeated.select(F.explode("months").alias("month")).union(storage.fragmented_months(spark, trips_path))
+    months = sorted(row.month for row in wanted.distinct().collect())
     if months:
-        storage.replace_months(spark, trips_path, table.dropDuplicates(["month", "trip_id"]), months)
+        held = table.where(F.col("month").isin(months))
+        storage.replace_months(spark, trips_path, revisions.latest_by_key(held), months)
+    return months
 
 
 def table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,12 +98,44 @@ def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrections merged into the stored trips and the saved dashboard report renewed, read back."""
     trips, report = keyed_clean_table(spark, data_dir), storage.workspace(spark, "report")
     refresh_report(spark, trips, report)
-    corrections = spark.read.schema(REVISION_SCHEMA).parquet(table_path(data_dir, "trip_corrections"))
-    upsert_revisions(spark, trips, corrections)
+    upsert_revisions(spark, trips, trip_corrections(spark, data_dir))
     refresh_report(spark, trips, report)
     return spark.read.parquet(report)
 
 
+def save_report_parts(clean: DataFrame, path: str, months: list[str]) -> None:
+    """Store the sums behind the dashboard's figures for the given months, replacing those months' earlier ones.
+
+    A month left without trips gets an empty mark in place of its sums.
+    """
+    spark = clean.sparkSession
+    held = clean.where(F.col("month").isin(months))
+    cells = reports.report_cells(reports.report_base(held))
+    events = held.select("month", F.posexplode(F.array(intervals.START, intervals.END)).alias("ends", "event_time"))
+    net = events.where("event_time is not null").groupBy("month", "event_time").agg(F.sum(1 - 2 * F.col("ends")).alias("net_count"))
+    marks = spark.createDataFrame([(m,) for m in months], "month string")
+    for name, part in (("cells", cells), ("instants", net)):
+        marked = part.unionByName(marks, allowMissingColumns=True)
+        storage.write_month_partitioned(marked, os.path.join(path, name), storage.OVERWRITE_PARTITIONS, rebalance=True)
+
+
+def report_from_parts(spark: SparkSession, path: str) -> DataFrame:
+    """All dashboard figures from the stored sums; no trip is read."""
+    cells, instants = (spark.read.schema(schema).parquet(os.path.join(path, name)) for name, schema in PART_SCHEMAS.items())
+    net = instants.where("event_time is not null").groupBy("event_time").agg(F.sum("net_count").alias("net_count"))
+    return reports.report_from_cells(cells, intervals.monthly_peak_net_starts(net, ordered=False))
+
+
+def report_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrections merged into the stored trips, and the dashboard's figures renewed from the months they touched."""
+    trips, parts = keyed_clean_table(spark, data_dir), storage.workspace(spark, "report-parts")
+    clean = storage.read_month_partitioned(spark, trips)
+    save_report_parts(clean, parts, sorted(row.month for row in clean.select("month").distinct().collect()))
+    touched = upsert_revisions(spark, trips, trip_corrections(spark, data_dir))
+    save_report_parts(storage.read_month_partitioned(spark, trips), parts, touched)
+    return report_from_parts(spark, parts)
+
+
 def keyed_clean_table(spark: SparkSession, data_dir: str) -> str:
     """Write clean trips with one row per trip id (exact copies collapse) and return the folder."""
     target = storage.workspace(spark, "trips-by-id")
@@ -92,6 +144,11 @@ def keyed_clean_table(spark: SparkSession, data_dir: str) -> str:
     return target
 
 
+def revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging the re-download would change in each stored trip."""
+    return revisions.revision_changes(taxi_trips(spark, data_dir), trip_revisions(spark, data_dir))
+
+
 def latest_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.latest_revisions(trip_revisions(spark, data_dir))
 
@@ -126,3 +183,16 @@ TABLE_COMPACTION_SQL = f"SELECT * FROM ({CLEAN_TRIPS_SQL}) QUALIFY row_number()
 REPORT_REFRESH_SQL = MONTHLY_REPORT_SQL.replace(
     CLEAN_TRIPS_SQL, REVISION_UPSERT_SQL.replace("trip_revisions", "trip_corrections")
 )
+REPORT_DELTA_SQL = REPORT_REFRESH_SQL
+
+_CHANGED = ", ".join(
+    f"CASE WHEN CAST(n.{c} AS VARCHAR) IS DISTINCT FROM CAST(o.{c} AS VARCHAR) THEN '{c}' END" for c in RAW_COLUMNS if c != "trip_id"
+)
+REVISION_AUDIT_SQL = f"""
+WITH n AS (SELECT DISTINCT * FROM ({LATEST_REVISIONS_SQL})), o AS (SELECT DISTINCT ON (trip_id) * FROM taxi_trips)
+SELECT n.trip_id, n.retrieved_at, o.trip_id IS NULL AS is_new,
+       CASE WHEN o.trip_id IS NULL THEN CAST([] AS VARCHAR[]) ELSE list_filter([{_CHANGED}], lambda c: c IS NOT NULL) END AS changed_columns,
+       CASE WHEN NOT isnan(n.trip_total) AND NOT isnan(o.trip_total)
+            THEN CAST(n.trip_total AS DOUBLE) - CAST(o.trip_total AS DOUBLE) END AS total_change
+FROM n LEFT JOIN o ON o.trip_id = n.trip_id
+"""

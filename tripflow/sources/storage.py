@@ -14,6 +14,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripflow.schema import CLEAN_SCHEMA, VERSIONED_CLEAN_SCHEMA
@@ -22,6 +23,7 @@ from tripflow.session import ensure_checkpoint_dir
 APPEND = "append"
 OVERWRITE_PARTITIONS = "overwrite_partitions"
 PARTITION_COLUMN = "month"
+SMALL_FILE_BYTES = 16 << 20
 
 
 def write_month_partitioned(
@@ -130,6 +132,14 @@ def finish_replacement(spark: SparkSession, table_path: str) -> list[str]:
     return months
 
 
+def fragmented_months(spark: SparkSession, table_path: str) -> DataFrame:
+    """Months stored in several files of less than ``SMALL_FILE_BYTES`` on average."""
+    rows = spark.read.schema(CLEAN_SCHEMA).parquet(table_path)
+    files = rows.select(PARTITION_COLUMN, "_metadata.file_path", "_metadata.file_size").distinct()
+    sizes = files.groupBy(PARTITION_COLUMN).agg(F.count("*").alias("n"), F.avg("file_size").alias("size"))
+    return sizes.where((F.col("n") > 1) & (F.col("size") < SMALL_FILE_BYTES)).select(PARTITION_COLUMN)
+
+
 def publish_files(spark: SparkSession, staged: str, table_path: str) -> None:
     """Move the Parquet files of a staged month-partitioned write into a table.
 
