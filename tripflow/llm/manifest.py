@@ -19,26 +19,32 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripflow.sources.storage import workspace
+
 RUN = 2  # consecutive nodes hashed together
-STRIDE = 6  # levels between a stored row and its parent
+STRIDE = 9  # levels between a stored row and its parent
 SPAN = RUN**STRIDE
 
-# Folds a hash with its siblings level by level; LIMIT ALL lifts the limit on the rows of a recursion.
+# Folds a hash with its siblings level by level. Hashes move as bytes and are hashed as hexadecimal
+# texts; LIMIT ALL lifts the limit on the rows of a recursion.
 CLIMB_SQL = """
 WITH RECURSIVE climb AS (
-  SELECT id, digest AS leaf, parent AS node, CAST(NULL AS STRING) AS subroot, CAST(NULL AS STRING) AS root,
-         array_join(transform(siblings, s -> concat(s.before, s.after)), '') AS proof,
-         aggregate(siblings, found, (hash, s) -> sha2(concat(s.before, hash, s.after), 256)) AS folded
+  SELECT id, unhex(digest) AS leaf, parent AS node, CAST(NULL AS BINARY) AS subroot,
+         aggregate(siblings, X'', (proof, s) -> concat(proof, s.before, s.after)) AS proof,
+         unhex(aggregate(siblings, found,
+           (hash, s) -> sha2(concat(lower(hex(s.before)), hash, lower(hex(s.after))), 256))) AS folded
   FROM {leaves}
   UNION ALL
-  SELECT c.id, c.leaf, n.parent, coalesce(c.subroot, n.subroot), CASE WHEN n.parent IS NULL THEN n.digest END,
-         concat(c.proof, array_join(transform(n.siblings, s -> concat(s.before, s.after)), '')),
-         aggregate(n.siblings, c.folded, (hash, s) -> sha2(concat(s.before, hash, s.after), 256))
-  FROM climb c JOIN {nodes} n ON c.node = n.node
+  SELECT c.id, c.leaf, n.parent, coalesce(c.subroot, n.subroot),
+         aggregate(n.siblings, c.proof, (proof, s) -> concat(proof, s.before, s.after)),
+         unhex(aggregate(n.siblings, lower(hex(c.folded)),
+           (hash, s) -> sha2(concat(lower(hex(s.before)), hash, lower(hex(s.after))), 256)))
+  FROM climb c JOIN {nodes} n ON c.node = n.node WHERE n.parent IS NOT NULL
 )
-SELECT id, leaf, subroot, root, sha2(proof, 256) AS proof_sha256, folded AS folded_root,
-       coalesce(folded = root, false) AS verified
-FROM (SELECT * FROM climb LIMIT ALL) WHERE node IS NULL
+SELECT id, lower(hex(leaf)) AS leaf, lower(hex(coalesce(c.subroot, r.subroot))) AS subroot, r.digest AS root,
+       sha2(lower(hex(proof)), 256) AS proof_sha256, lower(hex(folded)) AS folded_root,
+       coalesce(lower(hex(folded)) = r.digest, false) AS verified
+FROM (SELECT * FROM climb LIMIT ALL) c JOIN {nodes} r ON c.node = r.node AND r.parent IS NULL
 """
 
 
@@ -80,8 +86,8 @@ def _siblings(levels: Column, at: Column) -> Column:
         digests, own = levels[level], F.floor(at / RUN**level).cast("int")
         place = own % RUN
         return F.struct(
-            F.array_join(F.slice(digests, own - place + 1, place), "").alias("before"),
-            F.array_join(F.slice(digests, own + 2, RUN - 1 - place), "").alias("after"),
+            F.unhex(F.array_join(F.slice(digests, own - place + 1, place), "")).alias("before"),
+            F.unhex(F.array_join(F.slice(digests, own + 2, RUN - 1 - place), "")).alias("after"),
         )
 
     return F.array(*[beside(level) for level in range(STRIDE)])
@@ -112,8 +118,9 @@ def _linked(rows: DataFrame, height: int, *kept: str) -> DataFrame:
 
 def _parents(rows: DataFrame) -> DataFrame:
     """The nodes to which linked rows point; the first row of each span gives the digest."""
+    text = lambda digest: F.lower(F.hex(digest))
     folded = F.aggregate(
-        "siblings", F.col("digest"), lambda digest, s: F.sha2(F.concat(s["before"], digest, s["after"]), 256)
+        "siblings", F.col("digest"), lambda digest, s: F.sha2(F.concat(text(s["before"]), digest, text(s["after"])), 256)
     )
     return rows.where(F.col("position") % SPAN == 0).select(
         F.col("parent").alias("node"), "tree", F.floor(F.col("position") / SPAN).alias("position"),
@@ -138,21 +145,22 @@ def write_manifest(rows: DataFrame, path: str) -> None:
         return spark.read.parquet(os.path.join(path, name))
 
     none = F.lit(None).cast("string")
+    unknown = F.lit(None).cast("binary")
     level, height = store(_linked(leaves.withColumn("node", none), 0, "id"), "leaves"), 1
     nodes = _parents(level)
     while (nodes.agg(F.max("size")).first()[0] or 1) > 1:
-        level = store(_linked(nodes.withColumn("subroot", none), height, "subroot"), f"nodes/height={height}")
+        level = store(_linked(nodes.withColumn("subroot", unknown), height, "subroot"), f"nodes/height={height}")
         nodes, height = _parents(level), height + 1
 
-    tops = _ranked(nodes.select("node", "tree", "digest", F.col("digest").alias("subroot")).withColumns(
+    tops = _ranked(nodes.select("node", "tree", "digest", F.unhex("digest").alias("subroot")).withColumns(
         {"group": F.col("tree"), "tree": F.lit("")}
     ), "group").drop("group")
     while (tops.agg(F.max("size")).first()[0] or 1) > 1:
         level = store(_linked(tops, height, "subroot"), f"nodes/height={height}")
-        tops, height = _parents(level).withColumn("subroot", none), height + 1
+        tops, height = _parents(level).withColumn("subroot", unknown), height + 1
     root = tops.select(
         "tree", "size", none.alias("parent"), "node", "position", "digest", "subroot",
-        F.array().cast("array<struct<before:string,after:string>>").alias("siblings"),
+        F.array().cast("array<struct<before:binary,after:binary>>").alias("siblings"),
     )
     store(root, f"nodes/height={height}")
 
@@ -168,12 +176,17 @@ def verify_rows(rows: DataFrame, path: str) -> DataFrame:
     """
     spark = rows.sparkSession
     leaves = spark.read.parquet(os.path.join(path, "leaves")).select("id", "digest", "parent", "siblings")
-    present = rows.groupBy("id", "digest").agg(F.lit(True).alias("same")).checkpoint()
-    latest = present.groupBy(F.col("id").alias("_id")).agg(F.max("digest").alias("_latest"))
-    same = present.select(F.col("id").alias("_id"), F.col("digest").alias("_digest"), "same")
-    found = leaves.join(same, F.col("id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest")), "left")
-    found = found.drop("_id", "_digest").join(latest, F.col("id").eqNullSafe(F.col("_id")), "left")
-    claimed = found.withColumn("found", F.when(F.col("same"), F.col("digest")).otherwise(F.col("_latest")))
+    present = rows.select(F.col("id").alias("_id"), F.col("digest").alias("_digest"))
+    same_id = F.col("id").eqNullSafe(F.col("_id"))
+    # Only ids and hashes are compared; the leaves themselves meet nothing but the rows that changed.
+    changed = leaves.select("id", "digest").distinct().join(present, same_id & (F.col("digest") == F.col("_digest")), "left_anti")
+    latest = present.groupBy("_id").agg(F.max("_digest").alias("_latest"))
+    folder = workspace(spark, "changed-rows")
+    changed.join(latest, same_id, "left").select(
+        F.col("id").alias("_id"), F.col("digest").alias("_digest"), "_latest", F.lit(True).alias("_changed")
+    ).write.parquet(folder)
+    found = leaves.join(spark.read.parquet(folder), same_id & (F.col("digest") == F.col("_digest")), "left")
+    claimed = found.withColumn("found", F.when(F.col("_changed"), F.col("_latest")).otherwise(F.col("digest")))
     return spark.sql(
         CLIMB_SQL, leaves=claimed.select("id", "digest", "parent", "siblings", "found"),
         nodes=spark.read.parquet(os.path.join(path, "nodes")),
