@@ -21,6 +21,7 @@ from tripflow.llm.expressions import share
 from tripflow.sources.storage import workspace
 
 WINDOW_WORDS = 10
+ROW_GROUPS = 1 << 20
 # Words are runs of ASCII letters and digits and of all characters beyond ASCII.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -113,16 +114,21 @@ def find_phrases(spark: SparkSession, path: str, items: DataFrame, window: int =
         "item", F.col("seed.first.term").alias("term"), F.col("seed.first.offset").alias("offset"), "seed.second"
     )
     # A diagonal is the place in the text where the item's first word would stand; it may lie before the text.
-    places = postings.join(_stored(seeds, "item-seeds"), "term").select(
+    stored_seeds = _stored(seeds, "item-seeds")
+    places = postings.join(stored_seeds, "term").select(
         "row", "item", (F.col("position") - F.col("offset")).alias("diagonal"), F.col("second.term").alias("term"),
         (F.col("position") - F.col("offset") + F.col("second.offset")).alias("position"),
     )
-    thinned = postings.join(_stored(places.distinct(), "item-places"), ["term", "row", "position"])
-    diagonals = thinned.select("row", "item", "diagonal").distinct()
+    seconds = postings.join(stored_seeds.select("second.term").distinct(), "term", "left_semi")
+    thinned = seconds.join(_stored(places.distinct(), "item-places"), ["term", "row", "position"])
+    diagonals = _stored(thinned.select("row", "item", "diagonal").distinct(), "item-diagonals")
     wanted = diagonals.join(counted, "item").select(
         "row", "item", "diagonal", F.size("words").alias("n_words"), F.explode("words").alias("word")
     ).select("row", "item", "diagonal", "n_words", "word.term", "word.offset", (F.col("diagonal") + F.col("word.offset")).alias("position"))
-    same = postings.join(_stored(wanted, "item-lookups"), ["term", "row", "position"])
+    # Postings of texts without a place left need not move. The numbers sent to all tasks are at most ROW_GROUPS.
+    group = F.pmod(F.xxhash64("row"), F.lit(ROW_GROUPS)).alias("_group")
+    held = postings.select("*", group).join(F.broadcast(diagonals.select(group).distinct()), "_group", "left_semi").drop("_group")
+    same = held.join(_stored(wanted, "item-lookups"), ["term", "row", "position"])
 
     along = Window.partitionBy("row", "item", "diagonal").orderBy("offset")
     runs = same.withColumn("_run", F.col("offset") - F.row_number().over(along))
