@@ -17,8 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.feature import CountVectorizerModel, Interaction, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +26,7 @@ from tripflow.llm.expressions import let, share, with_columns_once
 
 # Labelled texts used for a fit, at most; they are the first in the order of a hash of their id.
 TRAINING_ROWS = 20_000
-# A beginning of words has at least so many characters; longer words are cut.
+# A beginning of words has so many characters, least and most; a whole word may be longer.
 STEM_LETTERS, LONGEST = 5, 20
 WORD_END = "."
 # Words judged together, so that a short abusive passage in a long text counts; windows overlap by half.
@@ -37,7 +36,6 @@ MIN_EXAMPLES = 3
 SOLVER = {"elasticNetParam": 1.0, "regParam": 0.0003, "maxIter": 100, "standardization": False}
 # Terms this many times as frequent in toxic examples as in others mark a toxic text.
 MARKER_LIFT = 5.0
-MAX_MARKERS = 1_000
 
 
 def marked_words(text: Column) -> Column:
@@ -46,9 +44,7 @@ def marked_words(text: Column) -> Column:
     With the mark, a whole word is a beginning like any other: ``worth.`` does not begin ``worthless.``.
     """
     parts = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+")
-    return F.transform(
-        F.filter(parts, lambda word: word != ""), lambda word: F.substring(F.concat(word, F.lit(WORD_END)), 1, LONGEST)
-    )
+    return F.transform(F.filter(parts, lambda word: word != ""), lambda word: F.concat(word, F.lit(WORD_END)))
 
 
 def stem(word: Column) -> Column:
@@ -76,6 +72,11 @@ def term_values(words: Column, terms: dict[str, str] | dict[str, float]) -> Colu
     )
 
 
+def held_terms(words: Column, terms: list[str]) -> Column:
+    """The terms that begin any of the words, as often as they do."""
+    return F.filter(term_values(words, {term: term for term in terms}), lambda term: term.isNotNull())
+
+
 def weight_share(values: Column, n_words: Column) -> Column:
     """Sum of the weights per 100 words."""
     total = F.aggregate(values, F.lit(0.0), lambda acc, value: acc + F.coalesce(value, F.lit(0.0)))
@@ -108,12 +109,28 @@ class SeverityModel:
         return let(total, lambda z: F.array(*[1 / (1 + F.exp(-(z + F.lit(cut)))) for cut in self.cuts]))
 
 
+def beginnings(words: Column) -> Column:
+    """The beginnings and the whole of every different word, sorted, each with whether it is the first of its kind."""
+    each = F.transform(F.array_distinct(words), lambda word: F.concat(
+        F.transform(
+            F.sequence(F.lit(STEM_LETTERS), F.greatest(F.least(F.char_length(word) - 1, F.lit(LONGEST)), F.lit(STEM_LETTERS))),
+            lambda length: F.when(length < F.char_length(word), F.substring(word, F.lit(1), length)),
+        ),
+        F.array(word),
+    ))
+    in_order = F.array_sort(F.filter(F.flatten(each), lambda term: term.isNotNull()))
+    return let(in_order, lambda terms: F.transform(terms, lambda term, at: F.struct(
+        term.alias("term"), ((at == 0) | (term != F.get(terms, at - 1))).alias("first")
+    )))
+
+
 def marker_terms(examples: DataFrame, positive: Column) -> list[str]:
     """Terms that are far more frequent in positive examples than in others, the most frequent first.
 
     A beginning stands for its words only if those apart from its most frequent
     continuation are markers too. So ``worthless`` never makes ``worth`` one. No
-    term begins another.
+    term begins another. Only terms that enough positive examples hold are
+    counted in the others.
     """
     hit, miss = F.sum(positive.cast("int")), F.sum((~positive).cast("int"))
     sizes = examples.agg(F.coalesce(hit, F.lit(0)).alias("hit"), F.coalesce(miss, F.lit(0)).alias("miss")).first()
@@ -122,68 +139,60 @@ def marker_terms(examples: DataFrame, positive: Column) -> list[str]:
         lift = (hit / max(sizes["hit"], 1)) / ((miss + 1) / max(sizes["miss"], 1))
         return (hit >= MIN_EXAMPLES) & (lift >= MARKER_LIFT)
 
-    beginnings = F.flatten(F.transform(F.array_distinct("words"), lambda word: F.transform(
-        F.sequence(F.least(F.char_length(word), F.lit(STEM_LETTERS)), F.char_length(word)),
-        lambda length: F.substring(word, F.lit(1), length),
-    )))
-    forms = (
-        examples.select(
-            positive.alias("positive"), F.monotonically_increasing_id().alias("example"), F.explode(beginnings).alias("term")
-        )
-        .groupBy("example", "positive", "term").agg(F.count("*").alias("forms"))
-    )
-    is_hit = F.col("positive")
-    found = (
-        forms.groupBy("term")
-        .agg(
-            F.count_if(is_hit).alias("hit"), F.count_if(~is_hit).alias("miss"),
-            F.sum(F.when(is_hit, F.col("forms")).otherwise(0)).alias("hit_forms"),
-            F.sum(F.when(is_hit, 0).otherwise(F.col("forms"))).alias("miss_forms"),
-        )
-        .where(marks(F.col("hit"), F.col("miss")))
-        .orderBy(F.desc("hit"), "term").limit(MAX_MARKERS * LONGEST)
-    )
+    def counted(rows: DataFrame, name: str, only: DataFrame | None = None) -> DataFrame:
+        """In how many examples a term occurs, and how many different words of theirs it begins."""
+        terms = rows.select(F.inline(beginnings(F.col("words"))))
+        terms = terms if only is None else terms.join(only, "term", "left_semi")
+        return terms.groupBy("term").agg(F.count_if("first").alias(name), F.count("*").alias(f"{name}_forms"))
+
+    hits = counted(examples.where(positive), "hit").where(F.col("hit") >= MIN_EXAMPLES).checkpoint()
+    misses = counted(examples.where(~positive), "miss", only=F.broadcast(hits.select("term")))
+    found = hits.join(misses, "term", "left").fillna(0).where(marks(F.col("hit"), F.col("miss"))).orderBy(F.desc("hit"), "term")
     counts = {row["term"]: (row["hit_forms"], row["miss_forms"]) for row in found.collect()}
     continued: dict[str, tuple[int, int]] = {}
     for term, count in counts.items():
-        continued[term[:-1]] = max(count, continued.get(term[:-1], count))
+        shorter = term[: min(len(term) - 1, LONGEST)]
+        continued[shorter] = max(count, continued.get(shorter, count))
     kept = {
         term for term, (hits, misses) in counts.items()
         if term not in continued or marks(hits - continued[term][0], misses - continued[term][1])
     }
-    return [t for t in counts if t in kept and not any(t[:n] in kept for n in range(STEM_LETTERS, len(t)))][:MAX_MARKERS]
+    return [t for t in counts if t in kept and not any(t[:n] in kept for n in range(STEM_LETTERS, len(t)))]
 
 
-def grade_toxic(examples: DataFrame) -> DataFrame:
+def grade_toxic(examples: DataFrame, markers: list[str] | None = None) -> DataFrame:
     """Severity grades for examples (``words``, ``toxic``) whose labels say only toxic (1) or not (0).
 
     Grade 0 is not toxic. A toxic text gets grade 2 if a larger share of its words
-    are markers than in the median toxic text, else 1.
+    are markers than in the median toxic text, else 1. The markers found are kept as ``terms``.
     """
-    markers = marker_terms(examples, F.col("toxic") == 1)
-    held = F.filter(term_values(F.col("words"), dict.fromkeys(markers, 1.0)), lambda value: value.isNotNull())
-    counted = examples.withColumn("markers", share(F.size(held), F.size("words"))).checkpoint()
+    markers = marker_terms(examples, F.col("toxic") == 1) if markers is None else markers
+    held = with_columns_once(examples, {"terms": held_terms(F.col("words"), markers)})
+    counted = held.withColumn("markers", share(F.size("terms"), F.size("words"))).checkpoint()
     median = counted.where("toxic = 1").agg(F.median("markers")).first()[0] or 0.0
     return counted.withColumn("grade", F.col("toxic") * (1 + (F.col("markers") > median).cast("int"))).drop("markers")
 
 
-def fit_severity(examples: DataFrame) -> SeverityModel:
+def fit_severity(examples: DataFrame, vocabulary: list[str] | None = None) -> SeverityModel:
     """Fit the model on examples with an array of ``words`` and an integer ``grade`` from 0.
 
-    Only marker terms of the graded texts are features. With fewer than two grades
+    The terms of ``vocabulary`` are features, by default the marker terms of texts above grade 0.
+    A column ``terms`` saves looking them up again. With fewer than two grades
     among the examples, every text gets the lowest severity, or the highest seen.
     """
     highest, n_grades = examples.agg(F.max("grade"), F.countDistinct("grade")).first()
     if n_grades < 2:
         return SeverityModel({}, [5.0] * highest if highest else [-5.0])
-    vocabulary = marker_terms(examples, F.col("grade") > 0)
+    vocabulary = marker_terms(examples, F.col("grade") > 0) if vocabulary is None else vocabulary
     if not vocabulary:
         return SeverityModel({}, [-5.0] * highest)
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="counts")
-    shares = F.udf(lambda v, n: Vectors.sparse(v.size, v.indices, v.values * 100 / max(n, 1)), VectorUDT())
-    terms = F.filter(term_values(F.col("words"), {term: term for term in vocabulary}), lambda term: term.isNotNull())
-    thresholds = counter.transform(examples.withColumn("terms", terms)).select(
-        shares("counts", F.size("words")).alias("shares"), "grade",
+    shares = Interaction(inputCols=["per_word", "counts"], outputCol="shares")  # a number times a vector
+    terms = F.col("terms") if "terms" in examples.columns else held_terms(F.col("words"), vocabulary)
+    per_word = F.lit(100.0) / F.greatest(F.size("words"), F.lit(1))
+    counted = counter.transform(examples.withColumns({"terms": terms, "per_word": per_word}))
+    thresholds = shares.transform(counted).select(
+        "shares", "grade",
         F.explode(F.sequence(F.lit(0), F.lit(highest - 1))).alias("k"),
     )
     steps = [F.when(F.col("k") >= i, 1.0).otherwise(0.0).alias(f"step{i}") for i in range(1, highest)]
@@ -236,5 +245,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected severity of toxic language in every document."""
     documents = tables.read(spark, data_dir, "documents").select("doc_id", "text")
     examples = labelled_words(documents, tables.read(spark, data_dir, "labels")).checkpoint()
-    model = fit_severity(grade_toxic(examples))
+    markers = marker_terms(examples, F.col("toxic") == 1)
+    model = fit_severity(grade_toxic(examples, markers), markers)
     return score_severity(documents, model).select("doc_id", "severity", "grade", "toxic")
