@@ -10,6 +10,7 @@ codes although there are hundreds of thousands of filters.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +25,19 @@ from tripflow.llm.pairs import (
 )
 
 BLOCKS = 3
-CODES = 64  # per block; raise it with the number of vectors, the filters grow with its third power
+LEAST_CODES = 64  # per block; the filters grow with the third power
+VECTORS_PER_FILTER = 20
 FILTERS_PER_VECTOR = 24
 SEED = 42
-MATRIX_RUN = 64  # longer runs are compared by matrix products
+SAMPLE, PAIRS = 200, 2_000  # random directions for the filters' threshold, and best combinations of each
+MATRIX_RUN = 64  # in longer runs, matrix products find the pairs worth comparing
+MARGIN = 1e-9  # more than two ways of summing a cosine can differ
 
 
 class CapFilters:
     """Random product codes for vectors of ``dimension`` components."""
 
-    def __init__(self, dimension: int, codes: int = CODES, per_vector: int = FILTERS_PER_VECTOR, seed: int = SEED):
+    def __init__(self, dimension: int, codes: int = LEAST_CODES, per_vector: int = FILTERS_PER_VECTOR, seed: int = SEED):
         random = np.random.default_rng(seed)
         self.width = -(-dimension // BLOCKS)
         padded = self.width * BLOCKS
@@ -41,12 +45,15 @@ class CapFilters:
         books = random.standard_normal((BLOCKS, codes, self.width))
         self.books = books / np.linalg.norm(books, axis=2, keepdims=True) / np.sqrt(BLOCKS)
         self.least = max(1, per_vector // 2)
-        # The threshold that random directions exceed for `per_vector` filters on average.
-        sample = random.standard_normal((200, dimension))
-        scores = self._scores(sample / np.linalg.norm(sample, axis=1, keepdims=True))
-        sums = scores[0][:, :, None, None] + scores[1][:, None, :, None] + scores[2][:, None, None, :]
-        kept = per_vector * len(sample)
-        self.threshold = float(np.partition(sums.ravel(), -kept)[-kept])
+        # The threshold that random directions exceed for `per_vector` filters on average. One direction
+        # is looked at after the other, and few of its best filters can matter.
+        sample = random.standard_normal((SAMPLE, dimension))
+        first, second, third = self._scores(sample / np.linalg.norm(sample, axis=1, keepdims=True))
+        best = []
+        for a, b, c in zip(first, second, third):
+            pairs = np.partition(np.add.outer(a, b).ravel(), -PAIRS)[-PAIRS:]
+            best.append(np.partition(np.add.outer(pairs, c).ravel(), -PAIRS)[-PAIRS:].copy())
+        self.threshold = float(np.sort(np.concatenate(best))[-per_vector * SAMPLE])
 
     def _scores(self, vectors: np.ndarray) -> np.ndarray:
         """Inner products with every code, by block."""
@@ -91,6 +98,24 @@ def _units(column: pa.Array) -> np.ndarray:
     return units / np.linalg.norm(units, axis=1, keepdims=True)
 
 
+@lru_cache(maxsize=8)
+def cap_filters(dimension: int, codes: int, per_vector: int) -> CapFilters:
+    """The worker's filters, made once for all its tasks."""
+    return CapFilters(dimension, codes, per_vector)
+
+
+def codes_for(n_vectors: int, per_vector: int = FILTERS_PER_VECTOR) -> int:
+    """Codes per block with which a filter holds about ``VECTORS_PER_FILTER`` of so many unrelated vectors, or fewer."""
+    return max(LEAST_CODES, round((n_vectors * per_vector / VECTORS_PER_FILTER) ** (1 / BLOCKS)))
+
+
+def _reaching(units: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
+    """Which pairs have a cosine of at least ``threshold``, a bounded number of pairs at a time."""
+    parts = range(0, len(left), 20_000)
+    cosines = [np.einsum("ij,ij->i", units[left[i : i + 20_000]], units[right[i : i + 20_000]]) for i in parts]
+    return np.concatenate([*cosines, np.empty(0)]) >= threshold
+
+
 def _close_pairs(threshold: float):
     """A task's comparison of the runs' vectors by matrix products; copies of a vector count as its links too."""
 
@@ -102,14 +127,16 @@ def _close_pairs(threshold: float):
             bounds = run_bounds(run)
             long = np.diff(bounds) > MATRIX_RUN
             for start, end in zip(bounds[:-1][long], bounds[1:][long]):
-                a, b = np.nonzero(np.triu(units[start:end] @ units[start:end].T >= threshold, 1))
+                a, b = np.nonzero(np.triu(units[start:end] @ units[start:end].T >= threshold - MARGIN, 1))
                 a, b = a + start, b + start
                 wanted = (side[a] == SAME) | (side[a] != side[b])
-                pairs.append((a[wanted], b[wanted]))
+                a, b = a[wanted], b[wanted]
+                close = _reaching(units, a, b, threshold)
+                pairs.append((a[close], b[close]))
             short = np.flatnonzero(~np.repeat(long, np.diff(bounds)))
             for a, b in run_pairs(run[short], side[short]):
                 a, b = short[a], short[b]
-                close = np.einsum("ij,ij->i", units[a], units[b]) >= threshold
+                close = _reaching(units, a, b, threshold)
                 pairs.append((a[close], b[close]))
             left, right = (np.concatenate(p) for p in zip(*pairs)) if pairs else ((), ())
             if len(left):
@@ -127,16 +154,14 @@ def link_vectors(vectors: DataFrame, threshold: float, per_vector: int, codes: i
     """
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        caps: dict[int, CapFilters] = {}
+        step = max(1, 500 * LEAST_CODES**3 // codes**3)  # vectors decoded at once
         for batch in batches:
             lengths = pc.list_value_length(batch.column("vector")).to_numpy()
             for dimension in np.unique(lengths).tolist():
                 rows = batch.filter(pa.array(lengths == dimension))
-                if dimension not in caps:
-                    caps[dimension] = CapFilters(dimension, codes, per_vector)
-                for start in range(0, rows.num_rows, 500):
-                    part = rows.slice(start, 500)
-                    row, number = caps[dimension].decode(_units(part.column("vector")))
+                for start in range(0, rows.num_rows, step):
+                    part = rows.slice(start, step)
+                    row, number = cap_filters(dimension, codes, per_vector).decode(_units(part.column("vector")))
                     taken = part.select(["id", "label"]).take(pa.array(row))
                     yield taken.append_column("filter", pa.array(number + dimension * codes**BLOCKS, pa.int64()))
 
@@ -151,7 +176,7 @@ def link_vectors(vectors: DataFrame, threshold: float, per_vector: int, codes: i
 
 def near_duplicate_vectors(
     embeddings: DataFrame, threshold: float = 0.93, vector: str = "embedding", label: str = "label",
-    id_column: str = "vec_id", per_vector: int = FILTERS_PER_VECTOR, codes: int = CODES,
+    id_column: str = "vec_id", per_vector: int = FILTERS_PER_VECTOR, codes: int | None = None,
 ) -> DataFrame:
     """One row per vector: ``id_column``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -163,7 +188,8 @@ def near_duplicate_vectors(
 
     Exact copies are counted once, so a vector that fills a third of the table
     costs one comparison. ``per_vector`` sets how many filters a vector joins on
-    average: more find more of the pairs near the threshold.
+    average: more find more of the pairs near the threshold. ``codes`` per block grow
+    with the number of vectors unless given.
     """
     usable = (
         F.col(label).isNotNull()
@@ -183,6 +209,7 @@ def near_duplicate_vectors(
         .select("id", "label", "vector", "copies").dropDuplicates(["id"])
     )
     members = rows.select("id", "content").join(groups, "content", "left").select("id", "first", "copies")
+    codes = codes or codes_for(groups.count(), per_vector)
     found = classes(members, link_vectors(distinct, threshold, per_vector, codes))
     return found.withColumnRenamed("id", id_column)
 
