@@ -283,3 +283,20 @@ def test_pipeline_keeps_good_texts(spark, sf0001):
         docs = result.checkpoint()
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf0001)
     assert packed.where("start = 0").count() == docs.count() > 50
+
+
+def test_marker_terms_against_a_plain_count(spark):
+    """Made-up words; long ones with equal beginnings stay apart."""
+    long = "x" * 30
+    toxic = [["worthless", "text", long + "a"], ["worthless", "fooling"], ["worthless", "fooled", long + "a"], ["fools", "text", long + "a"]]
+    clean = [["worth", "text"], ["worthwhile", "text", long + "b"], ["text", long + "b"], ["food", "worth"]] * 10
+    rows = [([w + "." for w in words], 1) for words in toxic] + [([w + "." for w in words], 0) for words in clean]
+    examples = spark.createDataFrame(rows, "words array<string>, toxic int")
+
+    def holding(texts, term):
+        return sum(any((w + ".").startswith(term) for w in words) for words in texts)
+
+    found = toxicity.marker_terms(examples, F.col("toxic") == 1)
+    assert set(found) >= {"worthless.", long + "a."} and "worth" not in found and "worth." not in found
+    assert all(holding(toxic, t) >= 3 and holding(toxic, t) / 4 >= 5 * (holding(clean, t) + 1) / 40 for t in found)
+    assert not any(t != other and other.startswith(t) for t in found for other in found)

@@ -7,7 +7,7 @@ import zlib
 import numpy as np
 import pytest
 
-from tripflow.llm import packing, token_counts, wavelet
+from tripflow.llm import packing, token_counts, tokens, wavelet
 from tripflow.llm.tokens import TextEncoder
 
 SCHEMA = "doc_id bigint, text string, part int, ids string, n_tokens string"
@@ -121,3 +121,14 @@ def test_packing_places_each_id_once(spark):
 
 def test_packing_nothing(spark):
     assert packing.pack_documents(odd_documents(spark).limit(0), path()).count() == 0
+
+
+def test_texts_without_spaces_leave_the_cache_small():
+    """Made-up texts of one long chunk each, and more short chunks than the cache may hold."""
+    encoder = TextEncoder(path())
+    long = ["".join(chr(0x4E00 + (i * 7 + k) % 20_000) for k in range(3_000)) for i in range(60)]
+    sizes = [len(ids) // 4 for ids in encoder.ids(long)]
+    assert list(encoder.lengths(long)) == sizes and min(sizes) >= 3_000
+    assert len(encoder._known) == 0
+    encoder._known._held = tokens.CACHE_BYTES + 1
+    assert list(encoder.lengths(["one two"])) == [2] and len(encoder._known) == 2

@@ -15,6 +15,7 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from sys import getsizeof
 
 # A chunk: the spaces before a word and the word itself, or spaces at the end. Common punctuation after
 # a letter or digit starts a chunk too, as it starts a token; so "word," and "word." share their word.
@@ -28,7 +29,10 @@ _OTHER_SPACE = re.compile(r"[^\S \t\n\r]").search
 _CAREFUL = re.compile(r"(?<=\S)(?=[ \t\n\r])").split
 
 BLOCK_CHARS = 1_000_000
-CACHED_CHUNKS = 1_000_000
+# The worker's cache of chunks is emptied beyond this size, and longer chunks are never kept.
+CACHE_BYTES = 128 << 20
+LONGEST_KEPT = 200
+ENTRY_BYTES = 100  # of the table itself, for each chunk
 
 
 class _ChunkIds(dict):
@@ -37,16 +41,25 @@ class _ChunkIds(dict):
     def __init__(self, encode):
         super().__init__()
         self._encode = encode
+        self._held = 0
 
     def learn(self, chunks: list[str]) -> None:
-        if len(self) > CACHED_CHUNKS:
-            self.clear()
         for chunk, ids in zip(chunks, self._encode(chunks)):
-            self[chunk] = array("I", ids).tobytes()
+            self._keep(chunk, array("I", ids).tobytes())
+
+    def _keep(self, chunk: str, ids: bytes) -> None:
+        if len(chunk) > LONGEST_KEPT:
+            return
+        if self._held > CACHE_BYTES:
+            self.clear()
+            self._held = 0
+        self[chunk] = ids
+        self._held += getsizeof(chunk) + getsizeof(ids) + ENTRY_BYTES
 
     def __missing__(self, chunk: str) -> bytes:
-        self.learn([chunk])
-        return self[chunk]
+        ids = array("I", self._encode([chunk])[0]).tobytes()
+        self._keep(chunk, ids)
+        return ids
 
 
 def _json_chunks(text: str) -> list[str]:
@@ -94,7 +107,8 @@ class TextEncoder:
         """Each text's number of ids; the new chunks of a block of texts are encoded in one call."""
         for block in _blocks(texts):
             split = [self._split(text) for text in block]
-            self._known.learn(list(set().union(*split) - self._known.keys()))
+            new = set().union(*split) - self._known.keys()
+            self._known.learn([chunk for chunk in new if len(chunk) <= LONGEST_KEPT])
             for chunks in split:
                 yield sum(map(len, map(self._known.__getitem__, chunks))) // 4
 
