@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow import functions as tf
-from tripflow.operators.features import feature_rows, fit_features
-from tripflow.schema import LABEL_COLUMN
+from tripflow.operators.features import feature_rows, fit_features, usable_trips
+from tripflow.schema import CATEGORY_COLUMNS, LABEL_COLUMN
 
 log = logging.getLogger(__name__)
 
@@ -95,19 +95,57 @@ def train_and_score(clean: DataFrame, seed: int = DEFAULT_SEED) -> tuple[DataFra
     return fit_and_score(train, test, seed), features
 
 
-def regression_metrics(scored: DataFrame) -> DataFrame:
-    """RMSE and R² per model, in one aggregate.
+def monthly_backtest(clean: DataFrame, months: list[str]) -> DataFrame:
+    """How well the linear model would have predicted each month from the ones before it.
+
+    For every month but the first, encodings, scaling and coefficients are
+    fitted on the trips of the earlier ``months`` alone. The month's trips with a
+    payment type and company seen in these training rows are then predicted.
+    Returns ``month, train_rows, test_rows, rmse, r2``; a month without such
+    trips has no row, and ``r2`` is NULL where all its totals are equal.
+
+    There is one fit a month, and its passes read only the months that it needs
+    if ``clean`` is stored by month.
+    """
+    spark = clean.sparkSession
+    scored = spark.createDataFrame([], "month string, train_rows bigint, trip_total float, prediction double")
+    for known, month in enumerate(months[1:], start=1):
+        past = clean.where(F.col("month").isin(months[:known]))
+        usable = usable_trips(past)
+        train_rows = usable.count()
+        if not train_rows:
+            continue
+        features = fit_features(past)
+        train = feature_rows(features, past).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            model = linear_regression().fit(train)
+        finally:
+            train.unpersist()
+        test = clean.where(F.col("month") == month)
+        for column in CATEGORY_COLUMNS:
+            test = test.join(usable.select(column).distinct(), column, "left_semi")
+        predicted = model.transform(feature_rows(features, test))
+        scored = scored.unionByName(
+            predicted.select("month", F.lit(train_rows).cast("bigint").alias("train_rows"), LABEL_COLUMN, "prediction")
+        )
+    return regression_metrics(scored, F.count(F.lit(1)).alias("test_rows"), by=("month", "train_rows"))
+
+
+def regression_metrics(scored: DataFrame, *more: Column, by: tuple[str, ...] = ("model",)) -> DataFrame:
+    """RMSE and R² per group (and ``more`` aggregates before them), in one aggregate.
 
     ``var_pop`` uses Spark's mergeable central-moment aggregate, so the total
-    sum of squares is computed stably in a single pass.
+    sum of squares is computed stably in a single pass. R² is NULL where all
+    actual values are equal.
     """
     err = F.col(LABEL_COLUMN).cast("double") - F.col("prediction")
     n = F.count(F.lit(1))
     sse = F.sum(err * err)
     sst = F.var_pop(F.col(LABEL_COLUMN).cast("double")) * n
-    return scored.groupBy("model").agg(
+    return scored.groupBy(*by).agg(
+        *more,
         F.sqrt(sse / n).alias("rmse"),
-        (F.lit(1.0) - sse / sst).alias("r2"),
+        (F.lit(1.0) - F.try_divide(sse, sst)).alias("r2"),
     )
 
 

@@ -190,6 +190,12 @@ def predictions_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.read_predictions(spark, export)
 
 
+def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fare model's error in each month of the download, had it been fitted on the months before."""
+    clean = storage.read_month_partitioned(spark, clean_table(spark, data_dir))
+    return models.monthly_backtest(clean, [f"2024-{month:02d}" for month in range(1, 7)])
+
+
 def monthly_actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.monthly_actual_vs_predicted(train_and_score(spark, data_dir))
 
