@@ -222,6 +222,46 @@ def test_urls_like_blocked_ones_are_blocked(spark):
     assert len(unseen) == 200 and sum((r.verdict == "block") == r.spam for r in unseen) >= 190
 
 
+def made_up_addresses(suffix: str, spam: bool, n: int, path: str = "") -> list[tuple[str, bool]]:
+    """Addresses made up for the tests; only those of spam have hyphens, long numbers and parameters."""
+    choose = random.Random(f"{suffix}{path}")
+    name = lambda k: "".join(choose.choices("abcdefghij", k=k))
+    tail = lambda i: f"{name(8)}-{name(9)}/{choose.randrange(10**9)}?a={i}&b={i}&c=1" if spam else f"{name(5)}/about"
+    return [(f"https://{name(6)}.{suffix}/{path}{tail(i)}", spam) for i in range(n)]
+
+
+def unlisted_blocked(spark, rows, rules, **options):
+    judged = url_filter.filter_urls(spark.createDataFrame(rows, "url string, spam boolean"), rules, **options)
+    counts = {True: [0, 0], False: [0, 0]}
+    for row in judged.where("rule is null").collect():
+        counts[row.spam][0] += row.verdict == "block"
+        counts[row.spam][1] += 1
+    return counts
+
+
+def test_trees_block_what_left_out_rules_confirm(spark):
+    rules = tuple(url_filter.UrlRule(v, s + "/") for v, s in (("block", "aa"), ("block", "bb"), ("allow", "cc"), ("allow", "dd")))
+    rows = [row for r in rules for row in made_up_addresses(r.pattern[:-1], r.verdict == "block", 100)]
+    rows += made_up_addresses("new", True, 100) + made_up_addresses("new", False, 100, "x/")
+    blocked = unlisted_blocked(spark, rows, rules)
+    assert blocked[True][0] >= 95 and blocked[False][0] <= 5 and blocked[True][1] == blocked[False][1] == 100
+
+
+def test_trees_allow_where_rules_say_nothing_about_form(spark):
+    # Addresses under all suffixes look alike, so no verdict carries over to a suffix without a rule.
+    rules = tuple(url_filter.UrlRule(v, s + "/") for v, s in (("block", "aa"), ("block", "bb"), ("allow", "cc"), ("allow", "dd")))
+    rows = [row for s in ("aa", "bb", "cc", "dd", "new") for row in made_up_addresses(s, False, 200)]
+    assert unlisted_blocked(spark, rows, rules)[False] == [0, 200]
+
+
+def test_trees_learn_from_labelled_addresses(spark):
+    known = made_up_addresses("aa", True, 200) + made_up_addresses("aa", False, 200, "x/") + [(None, None), ("", None)]
+    labelled = spark.createDataFrame(known, "url string, blocked boolean")
+    rows = made_up_addresses("new", True, 100) + made_up_addresses("new", False, 100, "x/")
+    blocked = unlisted_blocked(spark, rows, (), labelled=labelled)
+    assert blocked[True][0] >= 95 and blocked[False][0] <= 5
+
+
 @pytest.mark.parametrize("budget", range(0, 41, 4))
 def test_counts_fit_the_budget_as_well_as_any_choice(budget):
     lengths, counts = np.array([3, 5, 7]), np.array([3, 2, 3])
