@@ -11,6 +11,7 @@ from tripflow.plans.revisions import keyed_clean_table
 from tripflow.schema import RAW_SCHEMA, REVISION_SCHEMA
 from tripflow.sources import storage
 from tripflow.sources.feed import FETCH_SCHEMA
+from tripflow.sources.tables import table_path
 from tripflow.streaming import alerts, jobs
 
 
@@ -19,10 +20,17 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
     return os.path.join(root, "table"), os.path.join(root, "checkpoint")
 
 
+def _arriving(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
+    """Table ``name`` as a stream, whether it is one Parquet file or a folder of them."""
+    path = table_path(data_dir, name)
+    # A stream takes a plain path for a folder; a pattern (here one that only this name fits) may be a file too.
+    return jobs.read_landing(spark, f"{path[:-1]}[{path[-1]}]", schema)
+
+
 def streaming_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded fetches streamed through the continuous ingest; the appended table read back."""
     target, checkpoint = _folders(spark, "stream-feed")
-    fetches = jobs.read_landing(spark, data_dir, FETCH_SCHEMA, "trip_feed_pages.parquet")
+    fetches = _arriving(spark, data_dir, "trip_feed_pages", FETCH_SCHEMA)
     jobs.feed_ingest(fetches, target, checkpoint).awaitTermination()
     return storage.read_month_partitioned(spark, target)
 
@@ -47,7 +55,7 @@ def streaming_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def stalled_slice_alerts(spark: SparkSession, data_dir: str, limit: timedelta = alerts.LIMIT) -> DataFrame:
     """The recorded fetches streamed through the alerts for pages that came late or never; all alerts read back."""
     target, checkpoint = _folders(spark, "stream-alerts")
-    fetches = jobs.read_landing(spark, data_dir, FETCH_SCHEMA, "trip_feed_pages.parquet")
+    fetches = _arriving(spark, data_dir, "trip_feed_pages", FETCH_SCHEMA)
     alerts.write_alerts(fetches, target, checkpoint, limit).awaitTermination()
     return spark.read.schema(alerts.ALERT_SCHEMA).parquet(target)
 
