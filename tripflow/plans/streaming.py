@@ -39,7 +39,7 @@ def streaming_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revisions streamed into the clean table keyed by trip id; the merged table read back."""
     table = keyed_clean_table(spark, data_dir)
     _, checkpoint = _folders(spark, "stream-revisions")
-    revisions = jobs.read_landing(spark, data_dir, REVISION_SCHEMA, "trip_revisions.parquet")
+    revisions = _arriving(spark, data_dir, "trip_revisions", REVISION_SCHEMA)
     jobs.revision_upsert(revisions, table, checkpoint).awaitTermination()
     return storage.read_month_partitioned(spark, table, versioned=True)
 
@@ -47,7 +47,7 @@ def streaming_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw trips streamed through the running revenue aggregate; the final per-month figures."""
     target, checkpoint = _folders(spark, "stream-revenue")
-    trips = jobs.read_landing(spark, data_dir, RAW_SCHEMA, "taxi_trips.parquet")
+    trips = _arriving(spark, data_dir, "taxi_trips", RAW_SCHEMA)
     jobs.monthly_revenue(trips, target, checkpoint).awaitTermination()
     return spark.read.parquet(target).select("month", "payment_type", "total_revenue")
 
