@@ -340,3 +340,12 @@ def test_marker_terms_against_a_plain_count(spark):
     assert set(found) >= {"worthless.", long + "a."} and "worth" not in found and "worth." not in found
     assert all(holding(toxic, t) >= 3 and holding(toxic, t) / 4 >= 5 * (holding(clean, t) + 1) / 40 for t in found)
     assert not any(t != other and other.startswith(t) for t in found for other in found)
+
+
+def test_trees_learn_from_every_known_address(spark, monkeypatch):
+    """Made-up addresses; how many of them reach the fits."""
+    seen = []
+    monkeypatch.setattr(url_filter, "precise_percent", lambda examples, *_: seen.append(examples.count()))
+    labelled = spark.range(60_000).selectExpr("concat('http://h', id, '.test/') AS url", "id % 2 = 0 AS blocked")
+    url_filter.filter_urls(labelled.select("url"), labelled=labelled)
+    assert seen == [60_000]
