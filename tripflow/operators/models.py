@@ -9,6 +9,7 @@ across partitions; only model parameters reach the driver.
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -26,6 +27,8 @@ LINEAR = "Linear Regression"
 FOREST = "Random Forest Regressor"
 DEFAULT_SEED = 42
 TEST_PERCENT = 20
+# Rows of one partition of a forest's training data, on average; a row takes about 600 bytes there.
+PART_ROWS = 50_000
 
 
 def split_bucket(key: str | Column = "trip_id", seed: int = DEFAULT_SEED) -> Column:
@@ -57,6 +60,18 @@ def random_forest(seed: int = DEFAULT_SEED) -> RandomForestRegressor:
     )
 
 
+def even_parts(train: DataFrame, key: str = "trip_id", part_rows: int = PART_ROWS) -> DataFrame:
+    """The feature rows in partitions of about ``part_rows``, however large the stored files are.
+
+    A forest keeps its training rows in memory and reads them once per level of
+    its trees, a partition per task. Well compressed files hold millions of rows
+    in one scan split, far more than a task should hold. Rows lie and are sorted by
+    ``key``, so a forest draws the same samples on every run.
+    """
+    parts = math.ceil(train.count() / part_rows)
+    return train.repartition(max(parts, 1), key).sortWithinPartitions(key)
+
+
 def score(model, rows: DataFrame, name: str, keep: list[str] | tuple[str, ...] = ("trip_id",)) -> DataFrame:
     """``model, *keep, month, trip_total, prediction`` for every row."""
     return model.transform(rows).select(F.lit(name).alias("model"), *keep, "month", LABEL_COLUMN, "prediction")
@@ -68,7 +83,7 @@ def fit_and_score(train: DataFrame, test: DataFrame, seed: int = DEFAULT_SEED) -
     The training rows are persisted while the estimators iterate over them;
     lost blocks are recomputed from lineage.
     """
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = even_parts(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # Counting fills the cache both estimators then read, and reports the training size.
         log.info("fitting on %d feature rows", train.count())

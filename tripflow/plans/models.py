@@ -140,18 +140,16 @@ def _split_feature_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
 
 
-def _single_model(spark: SparkSession, data_dir: str, estimator) -> DataFrame:
+def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = _split_feature_rows(spark, data_dir)
-    fitted = estimator.fit(train)
+    fitted = models.linear_regression().fit(train)
     return fitted.transform(test).select("trip_id", "month", "trip_total", "prediction")
 
 
-def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _single_model(spark, data_dir, models.linear_regression())
-
-
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _single_model(spark, data_dir, models.random_forest())
+    train, test = _split_feature_rows(spark, data_dir)
+    fitted = models.random_forest().fit(models.even_parts(train))
+    return fitted.transform(test).select("trip_id", "month", "trip_total", "prediction")
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
