@@ -9,7 +9,7 @@ from tests.conftest import row_bag
 from tests.fixtures import golden_trips, raw_row
 from tripflow.operators import revisions
 from tripflow.operators.cleaning import clean_trips
-from tripflow.plans.revisions import compact_table, upsert_revisions
+from tripflow.plans.revisions import compact_table, revision_audit, upsert_revisions
 from tripflow.schema import CLEAN_COLUMNS, REVISION_SCHEMA
 from tripflow.sources import storage
 
@@ -161,3 +161,8 @@ def test_compaction_after_a_merge_and_an_append_keeps_the_newest_version(spark,
     assert row_bag(storage.read_month_partitioned(spark, path, versioned=True).collect()) == merged
     changed = {d for d, files in before.items() if sorted(os.listdir(os.path.join(path, d))) != files}
     assert len(before) > 2 and changed == {"month=2024-02", "month=2024-12"}
+
+
+def test_the_audit_drops_unrevised_trips_without_sorting_them(spark, sf0001):
+    plan = revision_audit(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin [trip_id" in plan and "LeftSemi, BuildRight" in plan

@@ -78,11 +78,13 @@ def revision_changes(trips: DataFrame, revisions: DataFrame) -> DataFrame:
 
     The newest version is compared with the raw row in ``trips``, whose copies count
     once. NULL equals NULL and NaN equals NaN. ``total_change`` is NULL where a total
-    is missing. Only rows of revised trips are brought together.
+    is missing. Only rows of revised trips are brought together: the others are
+    dropped by a table of the revised ids, without being sorted.
     """
     newest = latest_revisions(revisions)
     others = [c for c in RAW_COLUMNS if c != KEY]
-    old = trips.join(newest.select(KEY), KEY, "left_semi").dropDuplicates([KEY]).select(KEY, F.struct(*others).alias("old"))
+    revised = revisions.select(KEY).distinct().hint("shuffle_hash")
+    old = trips.join(revised, KEY, "left_semi").dropDuplicates([KEY]).select(KEY, F.struct(*others).alias("old"))
     changed = F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in others])
     is_new = F.col("old").isNull()
     totals = [F.nanvl(F.col(c), F.lit(None).cast("float")).cast("double") for c in (LABEL_COLUMN, f"old.{LABEL_COLUMN}")]
