@@ -4,6 +4,7 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import row_bag
 from tests.fixtures import golden_trips, raw_row
@@ -166,3 +167,23 @@ def test_compaction_after_a_merge_and_an_append_keeps_the_newest_version(spark,
 def test_the_audit_drops_unrevised_trips_without_sorting_them(spark, sf0001):
     plan = revision_audit(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin [trip_id" in plan and "LeftSemi, BuildRight" in plan
+
+
+def test_compaction_groups_rows_by_cab_unless_a_version_names_another(spark, scratch, monkeypatch):
+    """Rows in the order of their cabs compress well on their way; a trip's versions still come together."""
+    plans, replace = [], storage.replace_months
+
+    def noted(session, table, rows, months):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        replace(session, table, rows, months)
+
+    monkeypatch.setattr(storage, "replace_months", noted)
+    path = os.path.join(scratch, "t")
+    trips = clean_trips(golden_trips(spark)).dropDuplicates(["trip_id"])
+    for _ in range(2):
+        storage.write_month_partitioned(trips, path)
+    compact_table(spark, path)
+    storage.write_month_partitioned(trips.where("trip_id = 'g11'").withColumn("taxi_id", F.lit("other cab")), path)
+    compact_table(spark, path)
+    assert "Aggregate [taxi_id" in plans[0] and "Aggregate [trip_id" in plans[1]
+    assert storage.read_month_partitioned(spark, path).count() == 12

@@ -12,8 +12,8 @@ KEY = "trip_id"
 VERSION = "retrieved_at"
 
 
-def latest_by_key(df: DataFrame, key: str = KEY, version: str = VERSION) -> DataFrame:
-    """Keep, per ``key``, the row with the greatest ``version``.
+def latest_by_key(df: DataFrame, *key: str, version: str = VERSION) -> DataFrame:
+    """Keep, per ``key`` (by default the trip id), the row with the greatest ``version``.
 
     Implemented as ``max(struct(version, ...))`` per key: an ordinary
     aggregate whose partial step runs map-side, so a key with a huge number of
@@ -22,12 +22,13 @@ def latest_by_key(df: DataFrame, key: str = KEY, version: str = VERSION) -> Data
     exact copies, for well-formed input) resolve on the remaining columns, so
     the choice is deterministic. NULL versions lose to any non-NULL version.
     """
-    others = [c for c in df.columns if c not in (key, version)]
+    key = key or (KEY,)
+    others = [c for c in df.columns if c not in (*key, version)]
     packed = F.struct(F.col(version).alias("_v"), *[F.col(c) for c in others])
     return (
-        df.groupBy(key)
+        df.groupBy(*key)
         .agg(F.max(packed).alias("_row"))
-        .select(key, F.col("_row._v").alias(version), *[F.col(f"_row.{c}") for c in others])
+        .select(*key, F.col("_row._v").alias(version), *[F.col(f"_row.{c}") for c in others])
         .select(df.columns)
     )
 

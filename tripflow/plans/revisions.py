@@ -64,16 +64,23 @@ def compact_table(spark: SparkSession, trips_path: str) -> list[str]:
     months hold such rows; only these and months in many small files are
     rewritten. Returns them. A run that stops midway loses nothing: the
     new months are complete before any old one goes.
+
+    Unless a version names another cab, rows are grouped by cab and trip. They
+    then travel in the order of their cabs, whose long ids repeat and compress well.
     """
     storage.finish_replacement(spark, trips_path)
     table = storage.read_month_partitioned(spark, trips_path, versioned=True)
-    rows = F.count("*").alias("rows")
-    repeated = table.groupBy("trip_id").agg(rows, F.collect_set("month").alias("months")).where("rows > 1")
-    wanted = repeated.select(F.explode("months").alias("month")).union(storage.fragmented_months(spark, trips_path))
-    months = sorted(row.month for row in wanted.distinct().collect())
+    cab = F.xxhash64("taxi_id")
+    repeated = table.groupBy("trip_id").agg(
+        F.count("*").alias("rows"), F.collect_set("month").alias("months"), (F.min(cab) != F.max(cab)).alias("recast")
+    ).where("rows > 1")
+    fragmented = storage.fragmented_months(spark, trips_path).withColumn("recast", F.lit(False))
+    wanted = repeated.select(F.explode("months").alias("month"), "recast").union(fragmented).distinct().collect()
+    months = sorted({row.month for row in wanted})
     if months:
         held = table.where(F.col("month").isin(months))
-        storage.replace_months(spark, trips_path, revisions.latest_by_key(held), months)
+        key = ["trip_id"] if any(row.recast for row in wanted) else ["taxi_id", "trip_id"]
+        storage.replace_months(spark, trips_path, revisions.latest_by_key(held, *key), months)
     return months
 
 
