@@ -26,6 +26,7 @@ _CHUNKS = re.compile(
 _SPACED = re.compile(r" *[^ ]+(?: +\Z)?| +").findall
 # Other white space may belong to a run that must not be cut; such texts are cut more carefully.
 _OTHER_SPACE = re.compile(r"[^\S \t\n\r]").search
+_OTHER_ASCII_SPACE = "\x0b\x0c\x1c\x1d\x1e\x1f"
 _CAREFUL = re.compile(r"(?<=\S)(?=[ \t\n\r])").split
 
 BLOCK_CHARS = 1_000_000
@@ -62,12 +63,19 @@ class _ChunkIds(dict):
         return ids
 
 
+def _has_other_space(text: str) -> bool:
+    """Whether white space besides blanks, tabs and line ends occurs; plain ASCII is searched much faster."""
+    if text.isascii():
+        return any(map(text.__contains__, _OTHER_ASCII_SPACE))
+    return _OTHER_SPACE(text) is not None
+
+
 def _json_chunks(text: str) -> list[str]:
-    return _CAREFUL(text) if _OTHER_SPACE(text) else _CHUNKS(text)
+    return _CAREFUL(text) if _has_other_space(text) else _CHUNKS(text)
 
 
 def _piece_chunks(text: str) -> list[str]:
-    if _OTHER_SPACE(text) or "\u2581" in text:  # the library writes a space as U+2581
+    if _has_other_space(text) or "\u2581" in text:  # the library writes a space as U+2581
         return [text]
     first, *rest = _SPACED(text) or [""]
     return [first, *(chunk[1:] for chunk in rest)]
