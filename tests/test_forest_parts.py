@@ -64,6 +64,7 @@ def one_file(spark, tmp_path_factory):
     "report",
     [
         "actual_value_range",
+        "actual_vs_predicted_long",
     ],
 )
 def test_reports_on_predictions(spark, monkeypatch, one_file, report):
