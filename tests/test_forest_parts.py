@@ -66,6 +66,7 @@ def one_file(spark, tmp_path_factory):
         "actual_value_range",
         "actual_vs_predicted_long",
         "dashboard_build",
+        "model_comparison",
     ],
 )
 def test_reports_on_predictions(spark, monkeypatch, one_file, report):
