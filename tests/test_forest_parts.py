@@ -67,6 +67,7 @@ def one_file(spark, tmp_path_factory):
         "actual_vs_predicted_long",
         "dashboard_build",
         "model_comparison",
+        "monthly_actual_vs_predicted",
     ],
 )
 def test_reports_on_predictions(spark, monkeypatch, one_file, report):
