@@ -68,6 +68,7 @@ def one_file(spark, tmp_path_factory):
         "dashboard_build",
         "model_comparison",
         "monthly_actual_vs_predicted",
+        "predictions_export",
     ],
 )
 def test_reports_on_predictions(spark, monkeypatch, one_file, report):
